@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import HIGH_STARS, LOW_STARS, normalize_text, rating_group
+from starlens.operators.joins import spread
 
 POLAR_STARS = LOW_STARS + HIGH_STARS
 
@@ -25,7 +26,7 @@ def polar_reviews(reviews: DataFrame, keep: tuple[str, ...] = ("review_id",)) ->
     The filter is written on ``stars`` itself, so it reaches the Parquet scan
     as a pushed ``In`` predicate instead of running on a derived label.
     """
-    polar = reviews.filter(F.col("stars").isin(*POLAR_STARS))
+    polar = spread(reviews.filter(F.col("stars").isin(*POLAR_STARS)))
     return with_text_features(polar).select(
         *keep, "stars", "rating_group", "char_count", "clean_text_norm"
     )

@@ -46,6 +46,7 @@ def lexicon_summary(
     text: str = "clean_text_norm",
     group: str = "rating_group",
     min_length: int = 3,
+    sort: bool = True,
 ) -> DataFrame:
     """Reviews, complaint and positive hits and hits per review, per group.
 
@@ -72,11 +73,12 @@ def lexicon_summary(
         F.count_if(content & F.coalesce(F.col("is_complaint"), F.lit(False))).alias("complaint_word_hits"),
         F.count_if(content & F.coalesce(F.col("is_positive"), F.lit(False))).alias("positive_word_hits"),
     )
-    return agg.select(
+    out = agg.select(
         group,
         "n_reviews",
         "complaint_word_hits",
         "positive_word_hits",
         (F.col("complaint_word_hits") / F.col("n_reviews")).alias("complaint_hits_per_review"),
         (F.col("positive_word_hits") / F.col("n_reviews")).alias("positive_hits_per_review"),
-    ).orderBy(group)
+    )
+    return out.orderBy(group) if sort else out

@@ -19,6 +19,8 @@ from starlens.operators import lexicon as lex
 from starlens.plans import charts, pipeline, report
 from starlens.plans import tables as tb
 from starlens.session import scratch_path
+from starlens.sources.reviews import read_review_stream
+from starlens.streaming import jobs as stream
 from starlens.sources import listing as lst
 from starlens.sources.results import read_result, write_result
 
@@ -378,3 +380,76 @@ def review_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         base,
     )
     return report.report(spark, base)
+
+
+# ---------------------------------------------------------------- streams
+def _review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_review_stream(spark, tables_dir, file_glob="reviews.parquet")
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_stars_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running star distribution over the review stream, read from its result table."""
+    base = scratch_path(spark, "stream_stars_distribution")
+    _finish(stream.run_stars_distribution(_review_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint"))
+    return stream.read_table(spark, f"{base}/table")
+
+
+def stream_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running monthly volume per rating group over the review stream."""
+    base = scratch_path(spark, "stream_monthly_volume")
+    _finish(stream.run_monthly_volume(_review_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint"))
+    return stream.read_table(spark, f"{base}/table")
+
+
+def stream_lexicon_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running lexicon summary over every polar review of the stream."""
+    base = scratch_path(spark, "stream_lexicon_hits")
+    _finish(
+        stream.run_lexicon_hits(
+            _review_stream(spark, tables_dir), tb.lexicons(spark, tables_dir), f"{base}/table", f"{base}/checkpoint"
+        )
+    )
+    return stream.read_table(spark, f"{base}/table").orderBy("rating_group")
+
+
+def stream_business_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-reviewed businesses from the running per-business counts."""
+    base = scratch_path(spark, "stream_business_counts")
+    _finish(stream.run_business_counts(_review_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint"))
+    counts = stream.read_table(spark, f"{base}/table")
+    return counts.orderBy(F.col("count").desc(), F.col("business_id").asc_nulls_last()).limit(TOP_K)
+
+
+def stream_invalid_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route the review stream to clean and quarantine tables; return the quarantine."""
+    base = scratch_path(spark, "stream_quarantine")
+    _finish(
+        stream.run_quarantine(
+            _review_stream(spark, tables_dir),
+            tb.businesses(spark, tables_dir),
+            f"{base}/clean",
+            f"{base}/quarantine",
+            f"{base}/checkpoint",
+        )
+    )
+    return stream.read_appended(spark, f"{base}/quarantine", stream.QUARANTINE_SCHEMA)
+
+
+def stream_watermarked_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of the review stream, each day final once past the lateness limit."""
+    base = scratch_path(spark, "stream_daily_volume")
+    _finish(stream.run_watermarked_daily_volume(_review_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint"))
+    return stream.read_appended(spark, f"{base}/table", stream.DAILY_SCHEMA)
+
+
+def review_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the review stream into a current-reviews table; return current reviews."""
+    base = scratch_path(spark, "stream_review_upsert")
+    _finish(stream.run_review_upsert(_review_stream(spark, tables_dir), f"{base}/versions", f"{base}/checkpoint"))
+    return stream.current_from_versions(spark, f"{base}/versions")

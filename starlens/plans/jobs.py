@@ -453,3 +453,35 @@ def review_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream_review_upsert")
     _finish(stream.run_review_upsert(_review_stream(spark, tables_dir), f"{base}/versions", f"{base}/checkpoint"))
     return stream.current_from_versions(spark, f"{base}/versions")
+
+
+# ---------------------------------------------------------------- graph and models
+def reviewer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.operators import graph
+
+    return graph.reviewer_components(tb.reviews(spark, tables_dir))
+
+
+def rating_bias_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.operators import models
+
+    return models.fit_rating_biases(models.bias_training_ratings(_current(spark, tables_dir)))
+
+
+def sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.operators import models
+
+    return models.sentiment_classifier(_current(spark, tables_dir), tb.lexicons(spark, tables_dir))
+
+
+def star_rating_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.operators import models
+
+    return models.star_rating_regression(_current(spark, tables_dir), tb.lexicons(spark, tables_dir))
+
+
+def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.operators import models
+
+    mix, _ = models.review_topics(_current(spark, tables_dir), tb.lexicons(spark, tables_dir))
+    return mix

@@ -6,9 +6,10 @@ propagation: every business starts with its own id as label, every author
 takes the least label of its businesses, every business the least label of
 its authors, until no label changes.  Each round is two joins and two
 grouped minimums over the distinct links (partially aggregated, so a
-business with very many authors is reduced before any shuffle); labels are
-checkpointed to the shared checkpoint folder every round, which keeps the
-plan short and lets a lost executor recompute only the current round.
+business with very many authors is reduced before any shuffle).  Labels are
+persisted every round and checkpointed to the shared checkpoint folder every
+few rounds, which keeps the plan short and bounds what a lost executor makes
+Spark recompute.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ def review_links(reviews: DataFrame) -> DataFrame:
     )
 
 
-def component_labels(links: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def component_labels(
+    links: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 5
+) -> tuple[DataFrame, DataFrame]:
     """Component label (least business id) of every author and every business.
 
     Returns ``(user_labels, business_labels)`` with columns ``user_id,
@@ -38,32 +41,32 @@ def component_labels(links: DataFrame, max_rounds: int = 10_000) -> tuple[DataFr
     shared_dir(links.sparkSession)
     edges = links.select("user_id", "business_id").persist()
     b_label = edges.select("business_id").distinct().withColumn("label", F.col("business_id")).checkpoint()
-    u_label = None
-    for _ in range(max_rounds):
-        u_new = (
-            edges.join(b_label, "business_id")
-            .groupBy("user_id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        b_new = (
-            edges.join(u_new, "user_id")
-            .groupBy("business_id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            b_new.join(b_label.withColumnRenamed("label", "_old"), "business_id")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        b_label, u_label = b_new, u_new
-        if changed == 0:
-            edges.unpersist()
-            return u_label, b_label
-    edges.unpersist()
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    held = []
+    try:
+        for rnd in range(1, max_rounds + 1):
+            u_new = edges.join(b_label, "business_id").groupBy("user_id").agg(F.min("label").alias("label"))
+            b_new = edges.join(u_new, "user_id").groupBy("business_id").agg(F.min("label").alias("label"))
+            # Persist every round; write a checkpoint every few rounds to cut the plan.
+            b_new = b_new.checkpoint() if rnd % checkpoint_every == 0 else b_new.persist()
+            held.append(b_new)
+            changed = (
+                b_new.join(b_label.withColumnRenamed("label", "_old"), "business_id")
+                .filter(F.col("label") != F.col("_old"))
+                .limit(1)
+                .count()
+            )
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            b_label = b_new
+            if changed == 0:
+                b_label = b_label.checkpoint()
+                u_label = edges.join(b_label, "business_id").groupBy("user_id").agg(F.min("label").alias("label"))
+                return u_label.checkpoint(), b_label
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    finally:
+        for df in held:
+            df.unpersist()
+        edges.unpersist()
 
 
 def reviewer_components(reviews: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ in one task, and joins happen only between the small per-key aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import (
@@ -162,6 +162,12 @@ def listing_vs_review_rating(current: DataFrame, listing: DataFrame) -> DataFram
     )
 
 
+def city_key(city: Column | str) -> Column:
+    """A listing city as a grouping key: white space trimmed at both ends, lower-cased."""
+    c = F.col(city) if isinstance(city, str) else city
+    return F.lower(F.regexp_replace(c, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", ""))
+
+
 def city_top_businesses(current: DataFrame, listing: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most-reviewed listed businesses of each city (trimmed, lower-cased).
 
@@ -171,8 +177,7 @@ def city_top_businesses(current: DataFrame, listing: DataFrame, k: int = 3) -> D
     counts = current.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    city = F.lower(F.trim(F.regexp_replace(F.col("city"), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", "")))
-    listed = listing.select("business_id", "name", city.alias("city")).filter(
+    listed = listing.select("business_id", "name", city_key("city").alias("city")).filter(
         F.col("city").isNotNull() & (F.col("city") != "")
     )
     j = listed.join(counts, "business_id", "left").withColumn("n_reviews", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint"))
@@ -234,3 +239,78 @@ def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFram
             F.count(F.lit(1)).alias("n_rows"),
         )
     )
+
+
+def reviewer_rating_drift(current: DataFrame) -> DataFrame:
+    """Per author: how the mean valid rating moves from their first to their latest year.
+
+    Returns ``user_id, first_year, last_year, n_years, n_first, avg_first,
+    n_last, avg_last, drift`` for every non-null author with at least one
+    valid rating of known date; ``drift = avg_last - avg_first`` (0 for an
+    author active in one year).  Reviews are first reduced per author and
+    UTC year; the per-author step then picks the earliest and latest year as
+    the min and max of ``(year, count, sum)`` structs, so an author with a
+    very large history is reduced map-side and never ranked in one task.
+    """
+    ok = valid_stars("stars")
+    yearly = (
+        current.filter(F.col("user_id").isNotNull() & F.col("date").isNotNull() & ok)
+        .groupBy("user_id", utc_year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
+    )
+    per_user = yearly.groupBy("user_id").agg(
+        F.min(F.struct("year", "n", "s")).alias("_first"),
+        F.max(F.struct("year", "n", "s")).alias("_last"),
+        F.count(F.lit(1)).alias("n_years"),
+    )
+    avg_first = F.col("_first.s") / F.col("_first.n")
+    avg_last = F.col("_last.s") / F.col("_last.n")
+    return per_user.select(
+        "user_id",
+        F.col("_first.year").alias("first_year"),
+        F.col("_last.year").alias("last_year"),
+        "n_years",
+        F.col("_first.n").alias("n_first"),
+        avg_first.alias("avg_first"),
+        F.col("_last.n").alias("n_last"),
+        avg_last.alias("avg_last"),
+        (avg_last - avg_first).alias("drift"),
+    )
+
+
+def city_rating_trend(current: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per listing city and UTC year: businesses reviewed, volume and mean valid rating.
+
+    Returns ``city, year, n_businesses, n_reviews, n_valid, avg_stars`` over
+    current reviews of listed businesses.  A business belongs to every city
+    any of its listing rows names (trimmed, lower-cased, empty and null
+    dropped).  Reviews are reduced per business and year before the join,
+    so the join and the city aggregation see one row per business and year,
+    and a city holding a large share of the businesses is combined map-side.
+    """
+    ok = valid_stars("stars")
+    per_by = (
+        current.filter(F.col("business_id").isNotNull())
+        .groupBy("business_id", utc_year("date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(ok).alias("_nv"),
+            F.sum(F.when(ok, F.col("stars"))).alias("_sv"),
+        )
+    )
+    cities = (
+        businesses.select("business_id", city_key("city").alias("city"))
+        .filter(F.col("city").isNotNull() & (F.col("city") != "") & F.col("business_id").isNotNull())
+        .distinct()
+    )
+    return (
+        cities.join(per_by, "business_id")
+        .groupBy("city", "year")
+        .agg(
+            F.count(F.lit(1)).alias("n_businesses"),
+            F.sum("_n").cast("bigint").alias("n_reviews"),
+            F.sum("_nv").cast("bigint").alias("n_valid"),
+            (F.sum("_sv") / F.nullif(F.sum("_nv"), F.lit(0))).alias("avg_stars"),
+        )
+        .orderBy("city", F.col("year").asc_nulls_last())
+    )

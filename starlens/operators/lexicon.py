@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import is_all_digits
+from starlens.functions.columns import is_all_digits, normalize_text
 from starlens.operators.joins import broadcast_if_bounded
 from starlens.operators.terms import content_tokens
 from starlens.sources.lexicons import word_flags
@@ -82,3 +82,48 @@ def lexicon_summary(
         (F.col("positive_word_hits") / F.col("n_reviews")).alias("positive_hits_per_review"),
     )
     return out.orderBy(group) if sort else out
+
+
+def category_lexicon_rates(current: DataFrame, businesses: DataFrame, lexicons: DataFrame) -> DataFrame:
+    """Complaint and positive word hits per review for each business category.
+
+    Returns ``category, n_businesses, n_reviews, complaint_word_hits,
+    positive_word_hits, complaint_hits_per_review, positive_hits_per_review``
+    over every current review with a business id (all ratings).  A business
+    belongs to every category any of its listing rows names; listed
+    businesses without reviews count in ``n_businesses`` only, and a
+    category without reviews has null rates.
+
+    Hits are first summed per business in one pass over the tokens
+    (:func:`lexicon_summary` grouped by business id), so the join to the
+    categories and the category aggregation only see one row per business.
+    """
+    per_b = lexicon_summary(
+        current.filter(F.col("business_id").isNotNull()).select(
+            "business_id", normalize_text("clean_text").alias("clean_text_norm")
+        ),
+        lexicons,
+        group="business_id",
+        sort=False,
+    ).select("business_id", "n_reviews", "complaint_word_hits", "positive_word_hits")
+    cats = (
+        businesses.select("business_id", F.explode("categories").alias("category"))
+        .filter(F.col("category").isNotNull() & F.col("business_id").isNotNull())
+        .distinct()
+    )
+    agg = cats.join(per_b, "business_id", "left").groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_businesses"),
+        F.coalesce(F.sum("n_reviews"), F.lit(0)).cast("bigint").alias("n_reviews"),
+        F.coalesce(F.sum("complaint_word_hits"), F.lit(0)).cast("bigint").alias("complaint_word_hits"),
+        F.coalesce(F.sum("positive_word_hits"), F.lit(0)).cast("bigint").alias("positive_word_hits"),
+    )
+    n = F.nullif(F.col("n_reviews"), F.lit(0))
+    return agg.select(
+        "category",
+        "n_businesses",
+        "n_reviews",
+        "complaint_word_hits",
+        "positive_word_hits",
+        (F.col("complaint_word_hits") / n).alias("complaint_hits_per_review"),
+        (F.col("positive_word_hits") / n).alias("positive_hits_per_review"),
+    )

@@ -242,6 +242,13 @@ def business_listing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lst.parse_listing_lines(tb.business_lines(spark, tables_dir))
 
 
+def business_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The malformed raw listing lines, ``line_no, line``, saved as a table and read back."""
+    path = scratch_path(spark, "business_lines_quarantine")
+    lst.malformed_lines(tb.business_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- saved results
 def saved_result_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the star distribution twice under one name and read it back."""
@@ -341,6 +348,20 @@ def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame
     return act.approx_distinct_reviewers(tb.reviews(spark, tables_dir))
 
 
+def reviewer_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return act.reviewer_rating_drift(_current(spark, tables_dir))
+
+
+def city_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return act.city_rating_trend(_current(spark, tables_dir), tb.businesses(spark, tables_dir))
+
+
+def category_lexicon_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lex.category_lexicon_rates(
+        _current(spark, tables_dir), tb.businesses(spark, tables_dir), tb.lexicons(spark, tables_dir)
+    )
+
+
 # ---------------------------------------------------------------- charts
 def chart_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.stars_series(ratings.stars_distribution(tb.reviews(spark, tables_dir)))

@@ -79,11 +79,17 @@ def parse_listing_lines(lines: DataFrame, line_col: str = "line", line_no_col: s
 
 
 def malformed_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
-    """The quarantine of a raw listing: ``line_no, line`` of every malformed line."""
-    parsed = parse_listing_lines(lines, line_col, line_no_col).filter("malformed")
-    return parsed.select("line_no").join(
-        lines.select(F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line")),
-        "line_no",
+    """The quarantine of a raw listing: ``line_no, line`` of every malformed line.
+
+    The same test as :func:`parse_listing_lines`, applied as a filter in one
+    map-only pass, so the raw text travels with its line number and no join
+    back to the input is needed.  Empty and white-space-only lines are
+    skipped here as they are by the parser.
+    """
+    raw = F.col(line_col)
+    ok = _well_formed(F.from_json(raw, _PARSE_SCHEMA, _PARSE_OPTIONS), raw)
+    return lines.filter((F.trim(F.regexp_replace(raw, r"[ \t\n\x0B\f\r]+", " ")) != "") & ~ok).select(
+        F.col(line_no_col).alias("line_no"), raw.alias("line")
     )
 
 

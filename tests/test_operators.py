@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starlens.functions.columns import char_count, normalize_text, rating_group
 from starlens.operators import current, lexicon, quality, ratings, sampling, terms, text
 from starlens.sources.lexicons import default_lexicons
-from starlens.sources.listing import current_listing, parse_listing_lines
+from starlens.sources.listing import current_listing, malformed_lines, parse_listing_lines
 from starlens.sources.reviews import REVIEW_SCHEMA
 
 T0 = datetime(2020, 1, 1)
@@ -187,6 +187,8 @@ def test_listing_parse_keeps_malformed_visible(spark):
     assert parsed[0].stars == 4.5 and parsed[9].name is None
     cur = {r.business_id: r for r in current_listing(parse_listing_lines(df)).collect()}
     assert cur["b1"].line_no == 9 and cur["b1"].n_versions == 2 and cur["b1"].name is None
+    bad = sorted((r.line_no, r.line) for r in malformed_lines(df).collect())
+    assert bad == [(k, lines[k]) for k in [1, 2, 3, 4, 5, 6, 7, 10]]
 
 
 def test_empty_input(spark, lex):

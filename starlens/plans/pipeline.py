@@ -4,10 +4,18 @@ Shared inputs are computed once: the polar reviews with their text features
 and the capped sample are persisted (memory and disk) for the length
 statistics, word counts and lexicon summary, then released.  Persisted blocks
 lost with an executor are recomputed from lineage.
+
+The ten saves are independent Spark jobs and are submitted from a few driver
+threads at once: the top-k jobs are small, and running them beside the text
+jobs keeps the cluster's cores busy instead of idling between jobs.  Two jobs
+reading the same persisted partition share it; the block manager computes
+each block once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,12 +43,14 @@ def run_analysis(
     k: int = 10,
     min_reviews: int = 1000,
     n_words: int = 30,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Compute and save the ten datasets under ``base``; return ``dataset, n_rows``.
 
     The listing comes from raw JSON lines parsed with a declared schema; only
     well-formed lines are used.  Saving overwrites, so a rerun replaces the
-    previous run's datasets.  Row counts are read from the saved files.
+    previous run's datasets.  Row counts are read from the saved files.  At
+    most ``concurrent_jobs`` saves run at a time (1 runs them in order).
     """
     spark = reviews.sparkSession
     listing = parse_listing_lines(listing_lines).filter("not malformed")
@@ -63,10 +73,14 @@ def run_analysis(
             ("top_words_high_sample", _one_group(top_words, "high")),
             ("lexicon_summary_sample", lex.lexicon_summary(sample, lexicons)),
         ]
-        counts = []
-        for name, df in datasets:
+
+        def save(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            name, df = item
             path = write_result(df, base, name)
-            counts.append((name, spark.read.parquet(path).count()))
+            return name, spark.read.parquet(path).count()
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+            counts = list(pool.map(save, datasets))
     finally:
         top_words.unpersist()
         sample.unpersist()

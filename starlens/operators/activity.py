@@ -21,6 +21,7 @@ from starlens.functions.columns import (
     utc_year,
     valid_stars,
 )
+from starlens.session import shared_dir
 
 
 def _valid_aggs() -> list:
@@ -203,17 +204,27 @@ def enrich_reviews(current: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def _text_keyed(current: DataFrame) -> DataFrame:
+    """``review_id, user_id, text_hash`` of current reviews with non-empty normalised text."""
+    norm = normalize_text("clean_text")
+    return (
+        current.select("review_id", "user_id", F.md5(norm).alias("text_hash"), norm.alias("_t"))
+        .filter(F.col("_t").isNotNull() & (F.col("_t") != ""))
+        .drop("_t")
+    )
+
+
 def duplicate_text_reviews(current: DataFrame) -> DataFrame:
     """Normalised texts shared by two or more current reviews.
 
     Returns ``text_hash, n_reviews, n_users, review_ids`` (ids sorted).  The
     grouping key is the MD5 of the normalised text, so the shuffle carries
-    32-character keys instead of whole texts.
+    32-character keys instead of whole texts.  The id lists are built
+    partially per partition and merged, but one row still holds every id of
+    its text; :func:`duplicate_text_members` gives the same groups one id
+    per row, which stays bounded however many reviews share a text.
     """
-    norm = normalize_text("clean_text")
-    keyed = current.select(
-        "review_id", "user_id", F.md5(norm).alias("text_hash"), norm.alias("_t")
-    ).filter(F.col("_t").isNotNull() & (F.col("_t") != ""))
+    keyed = _text_keyed(current)
     return (
         keyed.groupBy("text_hash")
         .agg(
@@ -225,6 +236,25 @@ def duplicate_text_reviews(current: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_text_members(current: DataFrame) -> DataFrame:
+    """One row per current review whose normalised text another current review shares.
+
+    Returns ``text_hash, n_reviews, review_id, user_id``.  Group sizes come
+    from a partial-then-final count per hash; the reviews are then joined to
+    the hashes seen at least twice.  No group is gathered in one row or one
+    task: a text shared by a large part of the table is a skewed join key,
+    which adaptive execution splits across tasks.
+
+    Both sides read the narrow ``review_id, user_id, text_hash`` frame, which
+    is checkpointed once to the shared checkpoint folder, so the reviews are
+    scanned and reduced to their current versions only once.
+    """
+    shared_dir(current.sparkSession)
+    keyed = _text_keyed(current).checkpoint()
+    shared = keyed.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n_reviews")).filter(F.col("n_reviews") >= 2)
+    return keyed.join(shared, "text_hash").select("text_hash", "n_reviews", "review_id", "user_id")
+
+
 def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per non-null business id: HyperLogLog++ estimate of distinct authors and exact row count.
 

@@ -348,6 +348,10 @@ def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame
     return act.approx_distinct_reviewers(tb.reviews(spark, tables_dir))
 
 
+def duplicate_text_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return act.duplicate_text_members(_current(spark, tables_dir))
+
+
 def reviewer_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.reviewer_rating_drift(_current(spark, tables_dir))
 

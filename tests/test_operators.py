@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import char_count, normalize_text, rating_group
-from starlens.operators import current, lexicon, quality, ratings, sampling, terms, text
+from starlens.operators import activity, current, lexicon, quality, ratings, sampling, terms, text
 from starlens.sources.lexicons import default_lexicons
 from starlens.sources.listing import current_listing, malformed_lines, parse_listing_lines
 from starlens.sources.reviews import REVIEW_SCHEMA
@@ -210,3 +210,25 @@ def test_polar_filter_reaches_scan(spark, data_root):
     df = text.polar_reviews(read_reviews(spark, f"{data_root}/sf0.001/reviews.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(stars" in plan
+
+
+def test_duplicate_text_members_agree_with_groups(spark):
+    # Made-up reviews: one text shared by most rows, white-space variants, and texts left out.
+    rows = [(f"h{i:03d}", f"u{i % 7}", "b1", 5.0, "Great  food!" if i % 2 else " Great food!\n", T0) for i in range(300)]
+    rows += [
+        ("a1", "u1", "b2", 1.0, "bad", T0), ("a2", None, "b2", 2.0, "bad", T0),
+        ("a3", "u3", "b2", 3.0, "Bad", T0), ("a4", "u4", "b3", 4.0, "   ", T0),
+        ("a5", "u5", "b3", 4.0, "", T0), ("a6", "u6", "b3", 4.0, None, T0),
+        ("a7", "u7", "b3", 4.0, None, T0),
+    ]
+    df = spark.createDataFrame(rows, REVIEW_SCHEMA).repartition(4)
+    members = activity.duplicate_text_members(df).collect()
+    groups = {r.text_hash: r for r in activity.duplicate_text_reviews(df).collect()}
+    assert len(members) == 302 and len(groups) == 2
+    by_hash = {}
+    for m in members:
+        by_hash.setdefault(m.text_hash, []).append(m.review_id)
+        assert m.n_reviews == groups[m.text_hash].n_reviews
+    assert {h: sorted(ids) for h, ids in by_hash.items()} == {h: g.review_ids for h, g in groups.items()}
+    assert groups[hashlib.md5(b"Great food!").hexdigest()].n_users == 7
+    assert groups[hashlib.md5(b"bad").hexdigest()].n_users == 1

@@ -40,11 +40,16 @@ def capped_sample(polar: DataFrame, n: int | None = 100_000, group: str = "ratin
        MD5) - a small, partially aggregated histogram;
     2. a running sum over that histogram finds, per group, the first bucket
        where the running count reaches ``n``;
-    3. rows in earlier buckets are all in the sample: a map-side filter
-       against that per-group cut (one row per group, broadcast);
-    4. only the boundary bucket is ranked exactly.  Its rows are first
-       collapsed to distinct ``(hash, review_id, text)`` keys with a copy
-       count, so even an id repeated millions of times ranks as one key.
+    3. one map-side filter against that per-group cut (one row per group,
+       broadcast) keeps the rows of the boundary bucket and of every earlier
+       one, so the text is scanned once and at most ``n`` rows plus one
+       bucket per group pass on;
+    4. those rows are collapsed to distinct ``(hash, review_id, text)`` keys
+       with a copy count (partially aggregated, so an id repeated millions
+       of times travels as one key), and a running count per
+       ``(group, bucket)`` ranks each key inside its own bucket.  Keys before
+       the boundary bucket keep all their copies; in the boundary bucket the
+       running count places each key after the rows that precede the bucket.
        Identical keys are interchangeable, so taking some copies of the last
        key is exact.
     """
@@ -66,29 +71,28 @@ def capped_sample(polar: DataFrame, n: int | None = 100_000, group: str = "ratin
         .select(group, F.col("_m._b").alias("_cut"), F.col("_m._before").alias("_before"))
     )
     # At most one row per rating group: a proven bound for broadcasting.
-    tagged = rows.join(F.broadcast(cut), group, "left")
-    whole = tagged.filter(F.col("_cut").isNull() | (F.col("_b") < F.col("_cut")))
-    edge = tagged.filter(F.col("_b") == F.col("_cut"))
-
-    keys = edge.groupBy(group, "_h", "review_id", "clean_text_norm", "_before").agg(
+    kept = rows.join(F.broadcast(cut), group, "left").filter(
+        F.col("_cut").isNull() | (F.col("_b") <= F.col("_cut"))
+    )
+    keys = kept.groupBy(group, "_b", "_h", "review_id", "clean_text_norm", "_cut", "_before").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    order = Window.partitionBy(group).orderBy(
-        "_h", "review_id", F.col("clean_text_norm").asc_nulls_first()
+    in_bucket = (
+        Window.partitionBy(group, "_b")
+        .orderBy("_h", "review_id", F.col("clean_text_norm").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    keys = keys.withColumn("_end", F.col("_before") + F.sum("_copies").over(upto))
-    keys = keys.withColumn("_start", F.col("_end") - F.col("_copies"))
-    taken = keys.filter(F.col("_start") < n).withColumn(
-        "_take", F.least(F.col("_copies"), F.lit(n) - F.col("_start"))
+    start = F.col("_before") + F.sum("_copies").over(in_bucket) - F.col("_copies")
+    take = F.when(F.col("_cut").isNull() | (F.col("_b") < F.col("_cut")), F.col("_copies")).otherwise(
+        F.least(F.col("_copies"), F.lit(n) - start)
     )
-    edge_rows = taken.select(
+    taken = keys.withColumn("_take", take).filter(F.col("_take") > 0)
+    return taken.select(
         "review_id",
         group,
         "clean_text_norm",
         F.explode(F.array_repeat(F.lit(1), F.col("_take").cast("int"))).alias("_k"),
     ).drop("_k")
-    return whole.select("review_id", group, "clean_text_norm").unionByName(edge_rows)
 
 
 def sample_sizes(sample: DataFrame, group: str = "rating_group") -> DataFrame:

@@ -134,6 +134,30 @@ def test_capped_sample_matches_brute_force(spark, n):
     assert got == _brute_sample(rows, n)
 
 
+def _ids_sharing_a_bucket(k):
+    """``k`` ids whose MD5 hex digests share their first five digits (one sample bucket)."""
+    seen = {}
+    i = 0
+    while True:
+        rid = f"c{i}"
+        ids = seen.setdefault(hashlib.md5(rid.encode()).hexdigest()[:5], [])
+        ids.append(rid)
+        if len(ids) == k:
+            return ids
+        i += 1
+
+
+def test_capped_sample_cuts_inside_a_shared_bucket(spark):
+    # Made-up rows: three ids in one hash bucket, one of them with two texts and a repeat.
+    a, b, c = _ids_sharing_a_bucket(3)
+    rows = [(a, "low", "x"), (b, "low", "y"), (b, "low", None), (b, "low", "y"), (c, "low", "z")]
+    rows += [(f"o{i}", "low", "t") for i in range(8)] + [(a, "high", "h")]
+    polar = spark.createDataFrame(rows, "review_id string, rating_group string, clean_text_norm string").repartition(3)
+    for n in range(1, len(rows) + 1):
+        got = sorted((tuple(r) for r in sampling.capped_sample(polar, n).collect()), key=repr)
+        assert got == _brute_sample(rows, n), n
+
+
 def test_capped_sample_independent_of_partitioning(spark):
     rows = [(f"id{i}", "low" if i % 2 else "high", f"t{i}") for i in range(300)]
     polar = spark.createDataFrame(rows, "review_id string, rating_group string, clean_text_norm string")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import is_all_digits
 from starlens.operators.joins import broadcast_if_bounded
+from starlens.session import shared_dir
 
 
 def tokenize(
@@ -103,8 +104,13 @@ def frequent_terms(freqs: DataFrame, support: float = 0.01, group: str = "rating
 
     Returns ``rating_group, token, count_approx``.  The counts come from an
     exact partial-then-final aggregation, so they carry no error at all; the
-    group totals are a second, tiny aggregation joined back by group.
+    group totals are a second, tiny aggregation joined back by group.  The
+    counts (one row per group and token) are checkpointed to the shared
+    checkpoint folder first, so the text behind them is scanned and split
+    once for both the totals and the filter.
     """
+    shared_dir(freqs.sparkSession)
+    freqs = freqs.checkpoint()
     totals = freqs.groupBy(group).agg(F.sum("count").alias("_total"))
     return (
         freqs.join(F.broadcast(totals), group)

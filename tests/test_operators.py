@@ -256,3 +256,17 @@ def test_duplicate_text_members_agree_with_groups(spark):
     assert {h: sorted(ids) for h, ids in by_hash.items()} == {h: g.review_ids for h, g in groups.items()}
     assert groups[hashlib.md5(b"Great food!").hexdigest()].n_users == 7
     assert groups[hashlib.md5(b"bad").hexdigest()].n_users == 1
+
+
+def test_frequent_terms_matches_brute_force(spark):
+    # Made-up token counts: a dominant token, ties at the threshold, a group with one token.
+    freqs = [("low", "bad", 50), ("low", "meh", 25), ("low", "ok", 24), ("low", "x", 1),
+             ("high", "good", 10), ("high", "fine", 10), ("high", "yes", 5), ("mid", "only", 3)]
+    df = spark.createDataFrame(freqs, "rating_group string, token string, count bigint")
+    for support in (0.0, 0.01, 0.25, 0.4, 1.0):
+        totals = {}
+        for g, _, c in freqs:
+            totals[g] = totals.get(g, 0) + c
+        want = sorted((g, t, c) for g, t, c in freqs if c >= support * totals[g])
+        got = sorted(tuple(r) for r in terms.frequent_terms(df, support=support).collect())
+        assert got == want, support

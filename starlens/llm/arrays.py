@@ -51,13 +51,6 @@ class Words:
     first: np.ndarray
     vocabulary: pa.Array
 
-    @property
-    def counts(self) -> np.ndarray:
-        return np.diff(self.first)
-
-    def text_of_word(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.first) - 1), self.counts)
-
 
 def pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Codes and distinct values of the adjoining pieces of ``data`` that begin at ``starts``."""
@@ -68,7 +61,8 @@ def pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     return values.indices.to_numpy(zero_copy_only=False), values.dictionary
 
 
-def split_words(column, lower: bool = False) -> Words:
+def find_words(column, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words end to end, where each word begins there, and the number of words before each text."""
     data, offsets = text_bytes(column)
     if lower:
         data = lower_ascii(data)
@@ -78,9 +72,26 @@ def split_words(column, lower: bool = False) -> Words:
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = solid[edges]
     at = np.flatnonzero(begins)
-    place = np.cumsum(solid) - 1
-    codes, vocabulary = pieces(data[solid], place[at])
-    return Words(codes, np.searchsorted(at, offsets), vocabulary)
+    return data[solid], np.cumsum(solid)[at] - 1, np.searchsorted(at, offsets)
+
+
+def split_words(column, lower: bool = False) -> Words:
+    letters, begin, first = find_words(column, lower)
+    codes, vocabulary = pieces(letters, begin)
+    return Words(codes, first, vocabulary)
+
+
+def word_hashes(letters: np.ndarray, begin: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of every word: its bytes, as random numbers, weighted by their place in the word."""
+    if not len(begin):
+        return np.zeros(0, np.uint64)
+    values = np.random.default_rng(seed).integers(0, 1 << 64, 257, np.uint64)
+    sizes = np.diff(np.append(begin, len(letters)))
+    powers = np.full(int(sizes.max()), values[256] | np.uint64(1))
+    powers[0] = 1
+    weights = np.multiply.accumulate(powers)[np.arange(len(letters)) - np.repeat(begin, sizes)]
+    weights *= values[:256][letters]
+    return mix(np.add.reduceat(weights, begin) + sizes.astype(np.uint64))
 
 
 def digests(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +117,11 @@ def window_hashes(values: np.ndarray, width: int, factor: int) -> np.ndarray:
     return mix(out)
 
 
+def text_of_word(first: np.ndarray) -> np.ndarray:
+    """The text that each word belongs to."""
+    return np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
 def windows_inside(first: np.ndarray, width: int) -> np.ndarray:
     """Which of the windows over all words lie within a single text."""
     total = int(first[-1])

@@ -36,14 +36,13 @@ class _Windows:
     """The windows of a block's texts, each with its hashes and the rank of its document's id."""
 
     def __init__(self, docs: pa.Table, width: int):
-        self.words = arrays.split_words(docs["text"])
-        first = self.words.first
-        low, high = arrays.digests(self.words.vocabulary)
-        self.at = np.flatnonzero(arrays.windows_inside(first, width))
-        self.low = arrays.window_hashes(low[self.words.codes], width, 0x9E3779B97F4A7C15)[self.at]
-        self.high = arrays.window_hashes(high[self.words.codes], width, 0xC2B2AE3D27D4EB4F)[self.at]
+        letters, begin, self.first = arrays.find_words(docs["text"])
+        self.at = np.flatnonzero(arrays.windows_inside(self.first, width))
+        low, high = (arrays.word_hashes(letters, begin, seed) for seed in (1, 2))
+        self.low = arrays.window_hashes(low, width, 0x9E3779B97F4A7C15)[self.at]
+        self.high = arrays.window_hashes(high, width, 0xC2B2AE3D27D4EB4F)[self.at]
         ids = docs["doc_id"].fill_null(LAST_ID).to_numpy()
-        self.ids = ids[self.words.text_of_word()[self.at]]
+        self.ids = ids[arrays.text_of_word(self.first)[self.at]]
 
     def cells(self, row: int, bits: int) -> np.ndarray:
         return arrays.mix(self.low + np.uint64(row)) >> np.uint64(64 - bits)
@@ -78,24 +77,34 @@ def _merged(bodies: list[bytes]) -> Iterator[bytes]:
         yield np.packbits(more[cells]).tobytes()
 
 
+def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which positions of ``values`` hold one of the sorted ``chosen``."""
+    if not len(chosen):
+        return np.zeros(0, np.int64)
+    # Most values aren't chosen; a small table of the low bits tells nearly all of those apart.
+    low = np.uint64((1 << 22) - 1)
+    table = np.zeros(1 << 22, bool)
+    table[chosen & low] = True
+    near = np.flatnonzero(table[values & low])
+    at = np.minimum(np.searchsorted(chosen, values[near]), len(chosen) - 1)
+    return near[chosen[at] == values[near]]
+
+
 def _estimated(windows: _Windows, replies: dict[int, bytes], bits: int) -> np.ndarray:
-    """Which windows count more than one in every row of the merged sketch."""
-    repeated = np.ones(len(windows.at), bool)
+    """The windows that count more than one in every row of the merged sketch."""
+    left = np.arange(len(windows.at))
     slices = 1 << (bits - SLICE_BITS)
     for row in range(ROWS):
         cells = windows.cells(row, bits)
-        order = np.argsort(cells)
-        cells = cells[order]
-        new = np.append(True, cells[1:] != cells[:-1]) if len(cells) else np.zeros(0, bool)
-        distinct = cells[new]
+        distinct = np.sort(cells)
+        distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])] if len(cells) else cells
         found = np.zeros(len(distinct), bool)
         edges = np.searchsorted(distinct, np.arange(slices + 1, dtype=np.uint64) << np.uint64(SLICE_BITS))
         for s in np.flatnonzero(np.diff(edges)):
-            n = edges[s + 1] - edges[s]
-            bits_of = np.frombuffer(replies[row * slices + s], np.uint8)
-            found[edges[s] : edges[s + 1]] = np.unpackbits(bits_of, count=n)
-        repeated[order] &= found[np.cumsum(new) - 1]
-    return repeated
+            reply = np.frombuffer(replies[row * slices + s], np.uint8)
+            found[edges[s] : edges[s + 1]] = np.unpackbits(reply, count=edges[s + 1] - edges[s])
+        left = left[_among(cells[left], distinct[found])]
+    return left
 
 
 class _Keys:
@@ -162,7 +171,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
 
     def decide(docs: pa.Table, replies: dict[int, bytes]) -> pa.Table:
         windows = _Windows(docs, width)
-        chosen = np.flatnonzero(_estimated(windows, replies, bits))
+        chosen = _estimated(windows, replies, bits)
         keys = _Keys(windows, chosen)
         edges = blocks.cut(keys.low, exact)
         earlier = np.zeros(len(keys.low), bool)
@@ -170,11 +179,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
             reply = np.frombuffer(replies[shift + s], np.uint8)
             earlier[edges[s] : edges[s + 1]] = np.unpackbits(reply, count=edges[s + 1] - edges[s])
         doomed = earlier[keys.group] | (windows.ids[chosen][keys.order] > keys.least[keys.group])
-        total_words = len(windows.words.codes)
+        first = windows.first
+        total_words = int(first[-1])
         marked = np.zeros(total_words, bool)
         marked[windows.at[chosen[keys.order[doomed]]]] = True
         gone = arrays.covered(marked, width, total_words)
-        first = windows.words.first
         removed = np.diff(np.append(0, np.cumsum(gone))[first])
         texts = []
         for text, a, b, n in zip(docs["text"].to_pylist(), first, first[1:], removed):

@@ -18,10 +18,12 @@ blocks about its keys, and replies to each of them.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+import struct
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,25 +39,56 @@ def text_size(docs: DataFrame, column: str = "text") -> int:
 
 
 def dealt(docs: DataFrame, total_bytes: int, block_mb: float = BLOCK_MB) -> DataFrame:
-    """``docs`` with a ``block`` number, each block in one partition.
+    """``docs``, which has the column ``text``, with a ``block`` number; each block lies in one partition.
 
     The number is a hash of the whole row, so a rerun of a lost task makes the
-    same blocks, and repeated or null ids don't pile up.
+    same blocks, and repeated or null ids don't pile up.  Texts travel
+    compressed; :func:`ask` and :func:`settle` open them again.
     """
     n = max(1, math.ceil(total_bytes / (block_mb * 1e6)))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n = max(n, 2 * cores)
-    return docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n))).repartition(n, "block")
-
-
-def packed(values: np.ndarray) -> bytes:
-    """Sorted or small numbers in few bytes."""
-    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True)
-
-
-def unpacked(body: bytes, kind, count: int) -> np.ndarray:
-    size = count * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(body, size, "zstd", asbytes=True), kind) if count else np.zeros(0, kind)
+    n = max(n, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    docs = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n)))
+    schema = ", ".join(
+        f"`{f.name}` {'binary' if f.name == 'text' else f.dataType.simpleString()}" for f in docs.schema.fields
+    )
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zstd = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            texts = pa.array([None if t is None else zstd.compress(t) for t in texts], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+    return docs.mapInArrow(close, schema).repartition(n, "block")
+
+
+def opened(docs: pa.Table) -> pa.Table:
+    """A block's documents with their texts as they were."""
+    zstd = zstandard.ZstdDecompressor()
+    texts = pa.array([None if t is None else zstd.decompress(t) for t in docs["text"].to_pylist()], pa.large_binary())
+    return docs.set_column(docs.schema.get_field_index("text"), "text", texts.cast(pa.large_string()))
+
+
+def packed(*arrays: np.ndarray) -> bytes:
+    """Whole numbers in few bytes; each array comes back from :func:`unpacked` in the smallest type that holds it."""
+    out = []
+    for values in arrays:
+        least = min(0, int(values.min())) if len(values) else 0
+        most = int(values.max()) if len(values) else 0
+        kind = np.result_type(np.min_scalar_type(most), np.min_scalar_type(least)) if least < 0 else np.min_scalar_type(most)
+        body = pa.compress(np.ascontiguousarray(values, kind).tobytes(), "zstd", asbytes=True)
+        out += [struct.pack("<IIc", len(body), len(values), kind.char.encode()), body]
+    return b"".join(out)
+
+
+def unpacked(body: bytes) -> list[np.ndarray]:
+    out, at = [], 0
+    while at < len(body):
+        size, count, kind = struct.unpack_from("<IIc", body, at)
+        kind, at = np.dtype(kind.decode()), at + 9
+        out.append(np.frombuffer(pa.decompress(body[at : at + size], count * kind.itemsize, "zstd", asbytes=True), kind))
+        at += size
+    return out
 
 
 def table(rows: Iterable[tuple], names: str) -> pa.Table:
@@ -70,7 +103,7 @@ def ask(blocks: DataFrame, question: Callable[[pa.Table], Iterable[tuple[int, by
 
     def run(docs: pa.Table) -> pa.Table:
         block = docs["block"][0].as_py()
-        return table(((s, block, body) for s, body in question(docs)), ASKED)
+        return table(((s, block, body) for s, body in question(opened(docs))), ASKED)
 
     return blocks.groupBy("block").applyInArrow(run, ASKED)
 
@@ -84,7 +117,7 @@ def ask_again(
         if not docs.num_rows:
             return table((), ASKED)
         block = docs["block"][0].as_py()
-        return table(((s, block, body) for s, body in question(docs, by_slice(replies))), ASKED)
+        return table(((s, block, body) for s, body in question(opened(docs), by_slice(replies))), ASKED)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, ASKED)
 
@@ -109,7 +142,7 @@ def settle(
     """``decide`` gets a block's documents and the replies by slice, and returns the block's result rows."""
 
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return decide(docs, by_slice(replies))
+        return decide(opened(docs), by_slice(replies))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 

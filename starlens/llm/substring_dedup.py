@@ -61,16 +61,16 @@ def _counted(cells: np.ndarray, bits: int) -> Iterator[tuple[int, bytes]]:
         part = slice(edges[s], edges[s + 1])
         inside = (cells[part] & np.uint64(size - 1)).astype(np.uint32)
         steps = np.diff(inside, prepend=np.uint32(0)) << np.uint32(1) | many[part]
-        yield int(s), len(steps).to_bytes(4, "little") + blocks.packed(steps.astype(np.uint32))
+        yield int(s), blocks.packed(steps)
 
 
 def _merged(bodies: list[bytes]) -> Iterator[bytes]:
     """Adds up the partial sketches of a slice; tells each block which of its cells count more than one window."""
     once, more, parts = np.zeros(1 << SLICE_BITS, bool), np.zeros(1 << SLICE_BITS, bool), []
     for body in bodies:
-        steps = blocks.unpacked(body[4:], np.uint32, int.from_bytes(body[:4], "little"))
-        cells = np.cumsum(steps >> np.uint32(1), dtype=np.uint32)
-        more[cells[once[cells] | (steps & np.uint32(1)).astype(bool)]] = True
+        (steps,) = blocks.unpacked(body)
+        cells = np.cumsum(steps >> 1, dtype=np.uint32)
+        more[cells[once[cells] | (steps & 1).astype(bool)]] = True
         once[cells] = True
         parts.append(cells)
     for cells in parts:
@@ -124,16 +124,14 @@ def _exact(keys: _Keys, slices: int) -> Iterator[tuple[int, bytes]]:
     edges = blocks.cut(keys.low, slices)
     for s in np.flatnonzero(np.diff(edges)):
         part = slice(edges[s], edges[s + 1])
-        hashes = keys.low[part].tobytes() + keys.high[part].tobytes()
-        yield int(s), len(keys.low[part]).to_bytes(4, "little") + hashes + blocks.packed(keys.least[part])
+        yield int(s), blocks.packed(keys.low[part], keys.high[part], keys.least[part])
 
 
 def _earlier(bodies: list[bytes]) -> Iterator[bytes]:
     """Tells each block which of its windows occur in a document with a smaller id than any of its own."""
-    sizes = [int.from_bytes(b[:4], "little") for b in bodies]
-    low = np.concatenate([np.frombuffer(b, np.uint64, n, 4) for b, n in zip(bodies, sizes)])
-    high = np.concatenate([np.frombuffer(b, np.uint64, n, 4 + 8 * n) for b, n in zip(bodies, sizes)])
-    ids = np.concatenate([blocks.unpacked(b[4 + 16 * n :], np.int64, n) for b, n in zip(bodies, sizes)])
+    parts = [blocks.unpacked(body) for body in bodies]
+    sizes = [len(part[0]) for part in parts]
+    low, high, ids = (np.concatenate(column) for column in zip(*parts))
     order = np.lexsort((ids, high, low))
     new = np.ones(len(low), bool)
     new[1:] = (low[order][1:] != low[order][:-1]) | (high[order][1:] != high[order][:-1])

@@ -31,6 +31,7 @@ ASKED = "slice long, block long, body binary"
 ANSWERED = "block long, slice long, body binary"
 
 BLOCK_MB = 8
+SUMMARY = -1
 
 
 def text_size(docs: DataFrame, column: str = "text") -> int:
@@ -122,11 +123,17 @@ def ask_again(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, ASKED)
 
 
-def answer(asked: DataFrame, reply: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
-    """``reply`` gets the bodies that all blocks sent to a slice and yields one reply for each."""
+def answer(
+    asked: DataFrame, reply: Callable[[list[bytes]], Iterable[bytes]], summary: bool = False
+) -> DataFrame:
+    """``reply`` gets the bodies that all blocks sent to a slice and yields one reply for each.
+
+    With ``summary`` it yields one more, on the slice itself, which is filed
+    under the block number ``SUMMARY``.
+    """
 
     def run(asks: pa.Table) -> pa.Table:
-        s, blocks = asks["slice"][0].as_py(), asks["block"].to_pylist()
+        s, blocks = asks["slice"][0].as_py(), asks["block"].to_pylist() + [SUMMARY] * summary
         return table(((b, s, body) for b, body in zip(blocks, reply(asks["body"].to_pylist()), strict=True)), ANSWERED)
 
     return asked.groupBy("slice").applyInArrow(run, ANSWERED)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import bpe, substring_dedup, tokens
+from starlens.llm import bpe, lm_scoring, substring_dedup, tokens
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +27,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     return bpe.round_trip(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
+
+
+def _fold(of: int) -> Column:
+    """The fold of a document among ``of``, fixed by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model learned from six sevenths of them."""
+    return lm_scoring.score_texts(_documents(spark, tables_dir), _fold(7) == 2)

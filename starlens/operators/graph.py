@@ -1,14 +1,12 @@
-"""Communities of authors and businesses linked by reviews.
+"""Connected components of large graphs, and communities of authors and businesses linked by reviews.
 
-The review graph is bipartite: an author and a business are linked when a
-review names both.  Connected components are found by minimum-label
-propagation: every business starts with its own id as label, every author
-takes the least label of its businesses, every business the least label of
-its authors, until no label changes.  Each round is two joins and two
-grouped minimums over the distinct links (partially aggregated, so a
-business with very many authors is reduced before any shuffle).  Labels are
-persisted every round and checkpointed to the shared checkpoint folder every
-few rounds, which keeps the plan short and bounds what a lost executor makes
+:func:`connected_components` turns a graph into stars.  Each round first links
+every node's greater neighbours to the least node around it, then every node's
+smaller neighbours to the least of those.  Distances shrink geometrically, so
+the number of rounds grows with the logarithm of the longest chain.  A round is
+two grouped minimums (partially aggregated, so a node with very many links is
+reduced before any shuffle) and two joins.  Its links are checkpointed to the
+shared folder, which keeps the plan short and bounds what a lost executor makes
 Spark recompute.
 """
 
@@ -20,6 +18,34 @@ from pyspark.sql import functions as F
 from starlens.session import shared_dir
 
 
+def _signature(links: DataFrame):
+    """Equal for equal sets of links."""
+    mixed = F.xxhash64("hi", "lo")
+    return links.agg(F.count(F.lit(1)), F.bit_xor(mixed), F.sum(F.shiftright(mixed, 32))).first()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node that has a link to another; the component is its least node.
+
+    ``links`` has two columns of one orderable type.  Links with a null, of a
+    node to itself and repeated ones change nothing.
+    """
+    shared_dir(links.sparkSession)
+    a, b = (F.col(f"`{name}`") for name in links.columns[:2])
+    links = links.filter(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
+    before, now = None, _signature(links)
+    while now != before:
+        around = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
+        least = around.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = around.filter("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = large.join(least, "hi").filter("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        links = small.union(least).distinct().checkpoint()
+        before, now = now, _signature(links)
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
+
+
 def review_links(reviews: DataFrame) -> DataFrame:
     """Distinct ``user_id, business_id`` links with the number of review rows behind each."""
     return (
@@ -29,59 +55,18 @@ def review_links(reviews: DataFrame) -> DataFrame:
     )
 
 
-def component_labels(
-    links: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 5
-) -> tuple[DataFrame, DataFrame]:
-    """Component label (least business id) of every author and every business.
-
-    Returns ``(user_labels, business_labels)`` with columns ``user_id,
-    label`` and ``business_id, label``.  Raises if labels still change after
-    ``max_rounds`` rounds, rather than returning a partial answer.
-    """
-    shared_dir(links.sparkSession)
-    edges = links.select("user_id", "business_id").persist()
-    b_label = edges.select("business_id").distinct().withColumn("label", F.col("business_id")).checkpoint()
-    held = []
-    try:
-        for rnd in range(1, max_rounds + 1):
-            u_new = edges.join(b_label, "business_id").groupBy("user_id").agg(F.min("label").alias("label"))
-            b_new = edges.join(u_new, "user_id").groupBy("business_id").agg(F.min("label").alias("label"))
-            # Persist every round; write a checkpoint every few rounds to cut the plan.
-            b_new = b_new.checkpoint() if rnd % checkpoint_every == 0 else b_new.persist()
-            held.append(b_new)
-            changed = (
-                b_new.join(b_label.withColumnRenamed("label", "_old"), "business_id")
-                .filter(F.col("label") != F.col("_old"))
-                .limit(1)
-                .count()
-            )
-            if len(held) > 1:
-                held.pop(0).unpersist()
-            b_label = b_new
-            if changed == 0:
-                b_label = b_label.checkpoint()
-                u_label = edges.join(b_label, "business_id").groupBy("user_id").agg(F.min("label").alias("label"))
-                return u_label.checkpoint(), b_label
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    finally:
-        for df in held:
-            df.unpersist()
-        edges.unpersist()
-
-
 def reviewer_components(reviews: DataFrame) -> DataFrame:
     """One row per component: ``component`` (least business id), ``n_businesses``,
     ``n_users`` and ``n_reviews`` (review rows linking inside it)."""
-    links = review_links(reviews).persist()
-    try:
-        users, businesses = component_labels(links)
-        per_b = businesses.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("n_businesses"))
-        per_u = users.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("n_users"))
-        per_r = (
-            links.join(businesses, "business_id")
-            .groupBy(F.col("label").alias("component"))
-            .agg(F.sum("n_rows").alias("n_reviews"))
-        )
-        return per_b.join(per_u, "component").join(per_r, "component").checkpoint()
-    finally:
-        links.unpersist()
+    shared_dir(reviews.sparkSession)
+    links = review_links(reviews).checkpoint()
+    # Authors and businesses never share a node; businesses sort first, so they name the components.
+    business, user = F.concat(F.lit("b"), "business_id"), F.concat(F.lit("u"), "user_id")
+    nodes = connected_components(links.select(business, user))
+    is_business = F.col("node").startswith("b")
+    members = nodes.groupBy("component").agg(
+        F.count_if(is_business).alias("n_businesses"), F.count_if(~is_business).alias("n_users")
+    )
+    per_business = links.groupBy(business.alias("node")).agg(F.sum("n_rows").alias("n_rows"))
+    reviewed = per_business.join(nodes, "node").groupBy("component").agg(F.sum("n_rows").alias("n_reviews"))
+    return members.join(reviewed, "component").withColumn("component", F.substring("component", 2, 1 << 30))

@@ -117,6 +117,19 @@ def window_hashes(values: np.ndarray, width: int, factor: int) -> np.ndarray:
     return mix(out)
 
 
+def component_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For ``n`` nodes linked by the pairs ``a, b``, the least node that each is connected to."""
+    label = np.arange(n)
+    while len(a):
+        a, b = label[a], label[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while np.any(label[label] != label):
+            label = label[label]
+    return label
+
+
 def text_of_word(first: np.ndarray) -> np.ndarray:
     """The text that each word belongs to."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))

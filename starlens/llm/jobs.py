@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import bpe, lm_scoring, substring_dedup, tokens
+from starlens.llm import bpe, lm_scoring, simhash, substring_dedup, tokens
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +37,8 @@ def _fold(of: int) -> Column:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document under a language model learned from six sevenths of them."""
     return lm_scoring.score_texts(_documents(spark, tables_dir), _fold(7) == 2)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document and the least id of its group of near copies."""
+    return simhash.near_copies(_documents(spark, tables_dir))

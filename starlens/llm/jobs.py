@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import bpe, lm_scoring, simhash, substring_dedup, tokens
+from starlens.llm import bpe, lm_scoring, simhash, substring_dedup, suffix_dedup, tokens
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +42,9 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document and the least id of its group of near copies."""
     return simhash.near_copies(_documents(spark, tables_dir))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document, how many repeat an earlier string of 100 bytes, and a digest of the rest."""
+    kept = suffix_dedup.remove_repeated_strings(_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,6 +17,7 @@ blocks about its keys, and replies to each of them.
 
 from __future__ import annotations
 
+import ctypes
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
@@ -99,12 +100,23 @@ def table(rows: Iterable[tuple], names: str) -> pa.Table:
     return pa.table([pa.array(x, t) for x, t in zip((a, b, c), kinds)], [x.split()[0] for x in names.split(", ")])
 
 
+def lean(result: pa.Table) -> pa.Table:
+    """``result``, after what was used to make it has gone back to the machine.
+
+    Else idle workers hold on to the most that they ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+    return result
+
+
 def ask(blocks: DataFrame, question: Callable[[pa.Table], Iterable[tuple[int, bytes]]]) -> DataFrame:
     """``question`` gets a block's documents and yields (slice, body)."""
 
     def run(docs: pa.Table) -> pa.Table:
         block = docs["block"][0].as_py()
-        return table(((s, block, body) for s, body in question(opened(docs))), ASKED)
+        return lean(table(((s, block, body) for s, body in question(opened(docs))), ASKED))
 
     return blocks.groupBy("block").applyInArrow(run, ASKED)
 
@@ -118,7 +130,7 @@ def ask_again(
         if not docs.num_rows:
             return table((), ASKED)
         block = docs["block"][0].as_py()
-        return table(((s, block, body) for s, body in question(opened(docs), by_slice(replies))), ASKED)
+        return lean(table(((s, block, body) for s, body in question(opened(docs), by_slice(replies))), ASKED))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, ASKED)
 
@@ -134,7 +146,8 @@ def answer(
 
     def run(asks: pa.Table) -> pa.Table:
         s, blocks = asks["slice"][0].as_py(), asks["block"].to_pylist() + [SUMMARY] * summary
-        return table(((b, s, body) for b, body in zip(blocks, reply(asks["body"].to_pylist()), strict=True)), ANSWERED)
+        bodies = reply(asks["body"].to_pylist())
+        return lean(table(((b, s, body) for b, body in zip(blocks, bodies, strict=True)), ANSWERED))
 
     return asked.groupBy("slice").applyInArrow(run, ANSWERED)
 
@@ -149,7 +162,7 @@ def settle(
     """``decide`` gets a block's documents and the replies by slice, and returns the block's result rows."""
 
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return decide(opened(docs), by_slice(replies))
+        return lean(decide(opened(docs), by_slice(replies)))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import bpe, lm_scoring, simhash, substring_dedup, suffix_dedup, tokens
+from starlens.llm import bpe, language_id, lm_scoring, quality_rules, simhash, substring_dedup, suffix_dedup, tokens
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +48,17 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of each document, how many repeat an earlier string of 100 bytes, and a digest of the rest."""
     kept = suffix_dedup.remove_repeated_strings(_documents(spark, tables_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of each document, and whether the rules and a forest calibrated on ``labels`` keep it."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return quality_rules.rule_verdicts(_documents(spark, tables_dir), labels)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, by a field learned from four fifths of those with a known one."""
+    docs = _documents(spark, tables_dir).withColumn("_held_out", _fold(5) == 0)
+    field = language_id.learn(docs.filter("not _held_out"))
+    found = language_id.identify(docs.select("doc_id", "text", "_held_out"), field, keep_text=False)
+    return found.select("doc_id", F.col("_held_out").alias("held_out"), "_result.*")

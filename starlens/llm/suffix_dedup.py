@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from starlens.llm import arrays, blocks
 
 MARK = 32
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 RUN_SLICE_MB = 16
 SUFFIX_SLICE_MB = 16
 SAMPLED_ROWS = 2000

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import bpe, language_id, lm_scoring, quality_rules, simhash, substring_dedup, suffix_dedup, tokens
+from starlens.llm import (
+    bpe,
+    embedding_join,
+    language_id,
+    lm_scoring,
+    packing,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    tokens,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +73,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     field = language_id.learn(docs.filter("not _held_out"))
     found = language_id.identify(docs.select("doc_id", "text", "_held_out"), field, keep_text=False)
     return found.select("doc_id", F.col("_held_out").alias("held_out"), "_result.*")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 4096 tokens."""
+    return packing.pack(_documents(spark, tables_dir), _tokenizer("word_bpe_49k.json"), with_ids=False)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies of each embedding, and the group that they form."""
+    return embedding_join.similar_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), 0.95)

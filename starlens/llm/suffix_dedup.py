@@ -130,7 +130,8 @@ class _Runs:
         last = start + size - 1
         step = self.width - self.width // 2
         content = _joined(_joined(half[start], half[start + step]), _joined(half[last], half[last + step]))
-        return least[start], content + size.astype(np.uint64), start + base, size
+        # The least of many hashes is a small number; mixed again, marks spread over all slices.
+        return arrays.mix(least[start]), content + size.astype(np.uint64), start + base, size
 
     def suffixes(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the strings of ``runs`` (ascending) start, and their two tokens."""

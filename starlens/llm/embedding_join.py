@@ -130,8 +130,15 @@ def _links(distinct: DataFrame, size: int, cosine: float) -> DataFrame:
     # Cells are compared dimension by dimension, and ties by id, so that a crowded cell is cut too.
     intervals = max(1, math.ceil(distinct.count() / INTERVAL))
     located = located.repartitionByRange(intervals, "cell", "node").sortWithinPartitions("cell", "node")
-    located = located.withColumn("interval", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
+    located = located.withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
     located = located.drop("cell").checkpoint()
+    # Places count from zero in each partition; with the rows before it they number the whole sequence.
+    sizes = sorted((r.part, r["count"]) for r in located.groupBy("part").count().collect())
+    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
+    before = spark.createDataFrame([(p, n) for (p, _), n in zip(sizes, before)], "part int, before long")
+    place = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)
+    located = located.join(F.broadcast(before), "part").withColumn("interval", F.floor(place / INTERVAL).cast("int"))
+    located = located.drop("part", "before")
     low, high = np.full((intervals, axes.shape[1]), np.inf), np.full((intervals, axes.shape[1]), -np.inf)
 
     def boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from starlens.llm import (
     bpe,
     embedding_join,
     language_id,
+    licenses,
     lm_scoring,
     packing,
     quality_rules,
@@ -83,3 +84,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near copies of each embedding, and the group that they form."""
     return embedding_join.similar_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), 0.95)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where documents hold the notice of a common license."""
+    return licenses.scan(_documents(spark, tables_dir))

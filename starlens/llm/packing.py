@@ -14,6 +14,7 @@ Nothing is shuffled, and a rerun of a lost task gives the same sequences.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,9 +31,17 @@ from starlens.llm import arrays, tokens
 WINDOW = 4096
 # Lengths are planned in steps of this many tokens.
 GRAIN = 64
-BIN_BYTES = 8 << 20
+BATCH, BIN_BYTES = 1000, 8 << 20
 SOLVER_ROUNDS = 200
-CACHED_WORDS = 200_000
+CACHED_PIECES = 600_000
+# Words of a to z and the letters from U+00C0 to U+00FF, in UTF-8.
+LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+# How the vocabulary marks the last token of a word.
+WORD_END = "</w>"
+IS_LETTER, IS_MARK = np.zeros(256, bool), np.zeros(256, bool)
+IS_LETTER[97:123] = True
+# Not the apostrophe, which begins endings such as 's, nor what special tokens are written with.
+IS_MARK[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")] = True
 
 
 @lru_cache(maxsize=2)
@@ -148,40 +157,63 @@ def _laid_out(rest, whole, done, filled, spare, window) -> tuple[np.ndarray, ...
 
 
 class _Encoder:
-    """Ids of texts, word by word; frequent words are encoded once for a task."""
+    """Ids of texts, piece by piece; pieces seen before aren't encoded again."""
 
     def __init__(self, definition: str, end: int):
         self.tokenizer, self.end, self.known = tokens.load(definition), end, {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Plain words are encoded many at a time: each is one run of ids up to one that ends a word."""
+        plain, other = [], []
+        for w in new:
+            (plain if LETTERS.fullmatch(w) else other).append(w)
+        for a in range(0, len(plain), 5000):
+            part = plain[a : a + 5000]
+            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, np.uint32)
+            ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
+            data = ids.tobytes()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
+        for w, encoded in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
+            self.known[w] = np.array(encoded.ids, np.uint32).tobytes()
 
     def __call__(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text's followed by the end token, and the number of ids before each text."""
         letters, begin, first = arrays.find_words(texts, lower=True)
-        codes, words = arrays.pieces(letters, begin)
-        words = words.cast(pa.large_string()).to_pylist()
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, words
-        for a in range(0, len(new), 10_000):
-            part = new[a : a + 10_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, np.uint32).tobytes()
-        each = [self.known[w] for w in words]
-        flat = np.frombuffer(b"".join(each), np.uint32)
+        # A letter and a mark next to it never share a token, so "word" and "word," share their first piece.
+        letter, mark = IS_LETTER[letters], IS_MARK[letters]
+        starts = np.zeros(len(letters) + 1, bool)
+        starts[1:-1] = (letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])
+        starts[begin] = True
+        first = np.append(0, np.cumsum(starts))[np.append(begin, len(letters))[first]]
+        codes, pieces = arrays.pieces(letters, np.flatnonzero(starts[:-1]))
+        pieces = pieces.to_pylist()
+        if len(self.known) > CACHED_PIECES:
+            self.known = {}
+        self._learn([w for w in pieces if w not in self.known])
+        each = list(map(self.known.__getitem__, pieces))
         sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        before = np.cumsum(sizes) - sizes
-        # The end token is one more word of every text.
-        codes = np.insert(codes, first[1:], len(sizes))
-        flat, sizes, before = np.append(flat, np.uint32(self.end)), np.append(sizes, 1), np.append(before, len(flat))
-        ends = np.cumsum(sizes[codes])
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(before[codes] - ends + sizes[codes], sizes[codes])
+        # The end token is one more piece of every text.
+        flat = np.append(np.frombuffer(b"".join(each), np.uint32), np.uint32(self.end))
+        codes, sizes = np.insert(codes, first[1:], len(sizes)), np.append(sizes, 1)
+        own, ends = sizes[codes], np.cumsum(sizes[codes])
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + own, own)
         return flat[at], np.append(0, ends)[first + np.arange(len(first))]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end: int) -> _Encoder:
+    """One for each worker process, so that later tasks know the words of earlier ones."""
+    return _Encoder(definition, end)
+
+
 def pack(docs: DataFrame, definition: str, end: int = 2, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
     """The pieces of all documents, and where each lies in its sequence.
 
-    ``definition`` is the text of a tokenizer file that treats white space
-    only as a break between words; a document's tokens are its ids without
+    ``definition`` is the text of a tokenizer file for lower-case words, split at
+    white space and punctuation, whose last tokens end in ``</w>``; a document's tokens are its ids without
     special tokens added, then ``end``.  Reads ``doc_id`` and ``text``.
     Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
     offset`` and, if asked for, ``ids`` (little-endian unsigned 32-bit
@@ -205,7 +237,7 @@ def pack(docs: DataFrame, definition: str, end: int = 2, window: int = WINDOW, w
         return pa.RecordBatch.from_arrays(columns, schema.names), base + int(sequence.max(initial=-1)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, base = _Encoder(definition, end), TaskContext.get().partitionId() << 40
+        encode, base = _encoder(definition, end), TaskContext.get().partitionId() << 40
         held, size = [], 0
 
         def flush(base: int) -> tuple[pa.RecordBatch, int]:
@@ -214,8 +246,8 @@ def pack(docs: DataFrame, definition: str, end: int = 2, window: int = WINDOW, w
             return packed(np.concatenate(ids), first, pa.concat_arrays(doc_ids), base)
 
         for whole in batches:
-            for a in range(0, whole.num_rows, 200):
-                batch = whole.slice(a, 200)
+            for a in range(0, whole.num_rows, BATCH):
+                batch = whole.slice(a, BATCH)
                 ids, first = encode(batch["text"])
                 held.append((ids, np.diff(first), batch["doc_id"]))
                 size += ids.nbytes

@@ -172,9 +172,10 @@ def fit(texts: list[str], languages: list[str], seed: int = 1) -> Field:
 
 
 def learn(docs: DataFrame) -> Field:
-    """A field from the rows of ``docs`` that have ``text`` and ``lang``: the sample named above, picked by a hash."""
-    rows = docs.select("text", "lang").dropna().filter(F.octet_length("text").between(1, SAMPLE_BYTES))
-    rows = rows.orderBy(F.xxhash64("text", "lang")).limit(SAMPLE_TEXTS).collect()
+    """A field from the rows of ``docs`` that have ``text`` and ``lang``: the sample named above, picked at random."""
+    share = min(1.0, 1.2 * SAMPLE_TEXTS / max(1, docs.filter("lang is not null").count()))
+    rows = docs.select("text", "lang").sample(share, seed=1).dropna()
+    rows = rows.filter(F.octet_length("text").between(1, SAMPLE_BYTES)).limit(SAMPLE_TEXTS).collect()
     return fit([r.text for r in rows], [r.lang for r in rows])
 
 

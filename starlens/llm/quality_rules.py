@@ -154,9 +154,11 @@ def learn(measured: DataFrame, labels: DataFrame | None) -> Forest:
     """A forest over some of the rows of :func:`rule_statistics`, and the threshold that suits all ``labels``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null
-    don't count.  Trees take ``TREES * TREE_ROWS`` rows at most, picked by a hash.
+    don't count.  Trees take ``TREES * TREE_ROWS`` rows at most, picked at random.
     """
-    rows = measured.orderBy(F.xxhash64("doc_id", "_result")).limit(TREES * TREE_ROWS).select("_result.*").toPandas()
+    wanted = TREES * TREE_ROWS
+    some = measured.select("_result.*").sample(min(1.0, 1.2 * wanted / max(1, measured.count())), seed=1)
+    rows = some.limit(wanted).toPandas()
     forest = grow(_features({name: rows[name].to_numpy() for name in rows}))
     if labels is None:
         return forest

@@ -64,7 +64,7 @@ def valid_stars(stars: Column | str) -> Column:
 
 def is_all_digits(token: Column | str) -> Column:
     """True when the token is made only of the ASCII digits 0 to 9."""
-    return _col(token).rlike("^[0-9]+$")
+    return _col(token).rlike(r"^[0-9]+\z")
 
 
 def md5_hex(text: Column | str) -> Column:

@@ -255,17 +255,18 @@ def duplicate_text_members(current: DataFrame) -> DataFrame:
     return keyed.join(shared, "text_hash").select("text_hash", "n_reviews", "review_id", "user_id")
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per non-null business id: HyperLogLog++ estimate of distinct authors and exact row count.
+def approx_distinct_reviewers(reviews: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per non-null business id: HyperLogLog estimate of distinct authors and exact row count.
 
-    The sketch is mergeable, so the aggregation is partial-then-final with a
-    fixed-size buffer per business however many rows it has.
+    The sketch is mergeable, so the aggregation is partial-then-final.  It
+    lists the authors of a small business as they are, and never outgrows
+    ``2 ** sketch_bits`` cells.
     """
     return (
         reviews.filter(F.col("business_id").isNotNull())
         .groupBy("business_id")
         .agg(
-            F.approx_count_distinct("user_id", rsd).alias("n_users_approx"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)), F.lit(0)).alias("n_users_approx"),
             F.count(F.lit(1)).alias("n_rows"),
         )
     )

@@ -46,9 +46,21 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     return latest_versions(review_versions(reviews))
 
 
+def newest_reviews(reviews: DataFrame, columns: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
+    """``review_id`` and ``columns`` of the current version of each review, without counting versions.
+
+    Re-deliveries need no extra pass here: equal rows have equal maxima.  Only
+    the columns up to the last one asked for, in the order of comparison, are
+    read and shuffled, since later ones can't change the answer.
+    """
+    last = max(VERSION_ORDER.index(c) for c in columns)
+    newest = F.max(F.struct(*VERSION_ORDER[: last + 1])).alias("_v")
+    return reviews.groupBy("review_id").agg(newest).select("review_id", *(f"_v.{c}" for c in columns))
+
+
 def current_stars_distribution(reviews: DataFrame) -> DataFrame:
     """Current reviews per stars value: ``stars, count``."""
-    cur = current_reviews(reviews)
+    cur = newest_reviews(reviews, ("stars",))
     return cur.groupBy("stars").count().orderBy(F.col("stars").asc_nulls_first())
 
 

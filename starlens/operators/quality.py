@@ -63,9 +63,9 @@ def quality_check(df: DataFrame, key: str = "review_id") -> DataFrame:
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)],
     )
     totals = per_key.agg(
-        F.sum("_rows").alias("_n"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n"),
         F.count_if(F.col("_rows") > 1).alias("_dup"),
-        *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(cols))],
+        *[F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).alias(f"_null_{i}") for i in range(len(cols))],
     )
     rows = [
         F.struct(

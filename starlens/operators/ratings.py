@@ -73,13 +73,13 @@ def attach_listing(top: DataFrame, listing: DataFrame, columns=("name", "city",
     """Left-join a top-k table to the listing on ``business_id``.
 
     Every top row is kept; a listing repeated k times gives k rows and an
-    unknown or null id gives null attributes.  The top-k side has at most
-    ``k`` rows, so it is the broadcast side: the query is written as a right
-    outer join with the listing streamed, which keeps the listing from being
-    shuffled or broadcast however large it grows.
+    unknown or null id gives null attributes.  The top-k keys (``k`` rows)
+    are broadcast to pick the listing's few matching rows where they lie, and
+    only those take part in the outer join, so the listing is never shuffled.
     """
-    dim = listing.select("business_id", *columns)
-    return dim.join(F.broadcast(top), "business_id", "right")
+    keys = F.broadcast(top.select("business_id"))
+    matches = listing.select("business_id", *columns).join(keys, "business_id", "left_semi")
+    return top.join(matches, "business_id", "left")
 
 
 def top_businesses_named(reviews: DataFrame, listing: DataFrame, k: int = 10) -> DataFrame:

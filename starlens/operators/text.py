@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import HIGH_STARS, LOW_STARS, normalize_text, rating_group
-from starlens.operators.joins import spread
 
 POLAR_STARS = LOW_STARS + HIGH_STARS
 
@@ -26,7 +25,7 @@ def polar_reviews(reviews: DataFrame, keep: tuple[str, ...] = ("review_id",)) ->
     The filter is written on ``stars`` itself, so it reaches the Parquet scan
     as a pushed ``In`` predicate instead of running on a derived label.
     """
-    polar = spread(reviews.filter(F.col("stars").isin(*POLAR_STARS)))
+    polar = reviews.filter(F.col("stars").isin(*POLAR_STARS))
     return with_text_features(polar).select(
         *keep, "stars", "rating_group", "char_count", "clean_text_norm"
     )
@@ -84,7 +83,7 @@ def text_quality_profile(reviews: DataFrame, text: str = "clean_text", long_char
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(t.isNull()).alias("n_null"),
         F.count_if(n == 0).alias("n_empty"),
-        F.count_if((n > 0) & t.rlike(r"^[ \t\n\x0B\f\r]+$")).alias("n_blank"),
+        F.count_if((n > 0) & t.rlike(r"^[ \t\n\x0B\f\r]+\z")).alias("n_blank"),
         F.count_if(t.rlike(r"[^\x00-\x7F]")).alias("n_non_ascii"),
         F.count_if(n > long_chars).alias(f"n_over_{long_chars}"),
         F.max(n).alias("max_chars"),

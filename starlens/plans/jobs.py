@@ -269,7 +269,7 @@ def stars_distribution_readback(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- current reviews
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cur.current_reviews(tb.reviews(spark, tables_dir))
+    return cur.newest_reviews(tb.reviews(spark, tables_dir))
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,22 +277,14 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the review feed into a versions table keyed by review id; return current reviews.
-
-    Merging the same feed a second time leaves the result unchanged.
-    """
-    table = scratch_path(spark, "current_reviews")
-    feed = tb.reviews(spark, tables_dir)
-    cur.merge_reviews(feed, table)
-    return cur.merge_reviews(feed, table)
+    """Merge the review feed into a versions table keyed by review id; return current reviews."""
+    return cur.merge_reviews(tb.reviews(spark, tables_dir), scratch_path(spark, "current_reviews"))
 
 
 def business_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the parsed listing lines into a listing table; return the current listing."""
-    table = scratch_path(spark, "current_listing")
     parsed = lst.parse_listing_lines(tb.business_lines(spark, tables_dir))
-    lst.merge_listing(parsed, table)
-    return lst.merge_listing(parsed, table)
+    return lst.merge_listing(parsed, scratch_path(spark, "current_listing"))
 
 
 def edited_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +300,7 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.yearly_rating_trend(_current(spark, tables_dir))
+    return act.yearly_rating_trend(cur.newest_reviews(tb.reviews(spark, tables_dir), ("date", "stars")))
 
 
 def monthly_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +401,8 @@ def review_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 def _review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_review_stream(spark, tables_dir, file_glob="reviews.parquet")
+    # A stream reads folders or patterns; this pattern fits the table as one file and as a folder of files.
+    return read_review_stream(spark, f"{tables_dir}/reviews.parque[t]")
 
 
 def _finish(query) -> None:

@@ -55,7 +55,9 @@ def run_analysis(
     spark = reviews.sparkSession
     listing = parse_listing_lines(listing_lines).filter("not malformed")
 
-    polar = text.polar_reviews(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    polar = text.polar_reviews(reviews)
+    # Both length reports share these narrow columns; the full text is never stored.
+    lengths = polar.select("stars", "rating_group", "char_count").persist(StorageLevel.MEMORY_AND_DISK)
     sample = sampling.capped_sample(polar, sample_cap).persist(StorageLevel.MEMORY_AND_DISK)
     freqs = terms.term_frequencies(terms.content_tokens(sample, lexicons))
     # Both word datasets come from one ranking per group, kept in memory.
@@ -67,8 +69,8 @@ def run_analysis(
             ("top_10_businesses_named", ratings.top_businesses_named(reviews, listing, k)),
             ("top_rated_min1000_reviews", ratings.top_rated_named(reviews, listing, min_reviews, k)),
             ("top_10_users", ratings.top_users(reviews, k)),
-            ("charcount_low_high", text.length_stats(polar, "rating_group")),
-            ("charcount_by_star", text.length_stats(polar, "stars")),
+            ("charcount_low_high", text.length_stats(lengths, "rating_group")),
+            ("charcount_by_star", text.length_stats(lengths, "stars")),
             ("top_words_low_sample", _one_group(top_words, "low")),
             ("top_words_high_sample", _one_group(top_words, "high")),
             ("lexicon_summary_sample", lex.lexicon_summary(sample, lexicons)),
@@ -84,5 +86,5 @@ def run_analysis(
     finally:
         top_words.unpersist()
         sample.unpersist()
-        polar.unpersist()
+        lengths.unpersist()
     return spark.createDataFrame(counts, RUN_SCHEMA)

@@ -30,21 +30,17 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def read_review_stream(
     spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
+    path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read review Parquet files arriving in ``folder`` as a stream, with the declared schema.
+    """Read review Parquet files arriving under ``path`` as a stream, with the declared schema.
 
-    ``file_glob`` keeps only matching file names (for a folder shared with
-    other tables).  Each new file is one unit of arrival;
+    ``path`` is a folder or a pattern.  Each new file is one unit of arrival;
     ``max_files_per_trigger`` bounds the size of a micro-batch.  The source
     records which files it has read in the query's checkpoint, so a restart
     neither re-reads nor skips a file.
     """
     reader = spark.readStream.schema(REVIEW_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)

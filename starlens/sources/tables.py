@@ -4,7 +4,8 @@ A merge reads the current snapshot, combines it with new rows and writes the
 result as the next numbered snapshot folder.  Readers always see the
 newest complete snapshot, so a job that dies half-way leaves the previous one
 intact, and Spark never reads and overwrites the same folder in one job.
-A snapshot counts as complete once its ``_SUCCESS`` marker exists.
+A snapshot counts as complete once its ``_SUCCESS`` marker exists; the next
+write takes a number that no folder has, so one that died is passed over.
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def snapshot_numbers(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the complete snapshots of ``table``, ascending."""
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def snapshot_numbers(spark: SparkSession, table: str, complete: bool = True) -> list[int]:
+    """Numbers of the snapshots of ``table``, ascending: the complete ones, or all."""
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return []
@@ -31,7 +37,7 @@ def snapshot_numbers(spark: SparkSession, table: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
+            if not complete or fs.exists(done):
                 out.append(int(name[len(_PREFIX):]))
     return sorted(out)
 
@@ -48,7 +54,7 @@ def read_snapshot(spark: SparkSession, table: str, schema=None) -> DataFrame | N
 def write_snapshot(df: DataFrame, table: str) -> int:
     """Write ``df`` as the next snapshot of ``table`` and return its number."""
     spark = df.sparkSession
-    nums = snapshot_numbers(spark, table)
+    nums = snapshot_numbers(spark, table, complete=False)
     nxt = (nums[-1] + 1) if nums else 0
     df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{_PREFIX}{nxt:08d}")
     return nxt

@@ -25,7 +25,7 @@ from starlens.functions.columns import rating_group, utc_date, utc_month, valid_
 from starlens.operators import current as cur
 from starlens.operators import lexicon as lex
 from starlens.operators import text
-from starlens.sources.tables import read_snapshot, write_snapshot
+from starlens.sources.tables import exists, read_snapshot, write_snapshot
 
 _AVAILABLE_NOW = {"availableNow": True}
 
@@ -71,11 +71,10 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All rows appended to a batch-folder table (empty if none yet)."""
-    try:
-        return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
-    except Exception:
+    """All rows appended to a batch-folder table (empty if it has no folder yet)."""
+    if not exists(spark, table):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- running counts

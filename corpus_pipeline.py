@@ -35,10 +35,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents without the passages of 100 bytes or more that an earlier one, or an earlier part, already has."""
     kept = suffix_dedup.remove_repeated_strings(docs).filter("n_removed < n_bytes")
     # A cut inside a character leaves bytes that are no text.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = kept.select("doc_id", F.when(F.col("n_removed") > 0, text).alias("_text"))
-    whole = docs.join(kept, "doc_id").withColumn("text", F.coalesce("_text", "text"))
-    return whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    text = F.col("kept").cast("string")
+    valid = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    kept = kept.select("doc_id", F.when(F.col("n_removed") > 0, valid).otherwise(text).alias("text"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.drop("text").join(kept, "doc_id").withColumn("n_chars", length).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

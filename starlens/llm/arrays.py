@@ -6,6 +6,7 @@ and carriage return.  A whole batch is split at once: no Python loop per word.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -153,3 +154,10 @@ def covered(marked: np.ndarray, width: int, total: int) -> np.ndarray:
     change[at] += 1
     change[at + width] -= 1
     return np.cumsum(change[:total]) > 0
+
+
+def release_memory() -> None:
+    """Hands freed memory back to the machine; else idle workers hold on to the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

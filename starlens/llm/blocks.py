@@ -17,7 +17,6 @@ blocks about its keys, and replies to each of them.
 
 from __future__ import annotations
 
-import ctypes
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +27,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.llm import arrays
+
 ASKED = "slice long, block long, body binary"
 ANSWERED = "block long, slice long, body binary"
 
@@ -101,13 +102,8 @@ def table(rows: Iterable[tuple], names: str) -> pa.Table:
 
 
 def lean(result: pa.Table) -> pa.Table:
-    """``result``, after what was used to make it has gone back to the machine.
-
-    Else idle workers hold on to the most that they ever needed.
-    """
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)
+    """``result``, after what was used to make it has gone back to the machine."""
+    arrays.release_memory()
     return result
 
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from starlens.llm import arrays
+
 BATCH = 500
 
 
@@ -31,5 +33,6 @@ def with_result(
                 columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in compute(batch)]
                 own = pa.StructArray.from_arrays(columns, result.names)
                 yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in at), own], schema.names)
+        arrays.release_memory()
 
     return docs.mapInArrow(run, schema)

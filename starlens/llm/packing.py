@@ -203,12 +203,6 @@ class _Encoder:
         return flat[at], np.append(0, ends)[first + np.arange(len(first))]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, end: int) -> _Encoder:
-    """One for each worker process, so that later tasks know the words of earlier ones."""
-    return _Encoder(definition, end)
-
-
 def pack(docs: DataFrame, definition: str, end: int = 2, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
     """The pieces of all documents, and where each lies in its sequence.
 
@@ -237,7 +231,7 @@ def pack(docs: DataFrame, definition: str, end: int = 2, window: int = WINDOW, w
         return pa.RecordBatch.from_arrays(columns, schema.names), base + int(sequence.max(initial=-1)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, base = _encoder(definition, end), TaskContext.get().partitionId() << 40
+        encode, base = _Encoder(definition, end), TaskContext.get().partitionId() << 40
         held, size = [], 0
 
         def flush(base: int) -> tuple[pa.RecordBatch, int]:
@@ -257,5 +251,8 @@ def pack(docs: DataFrame, definition: str, end: int = 2, window: int = WINDOW, w
                     yield out
         if held:
             yield flush(base)[0]
+        encode.known.clear()
+        held.clear()
+        arrays.release_memory()
 
     return docs.select(F.col("doc_id"), F.col("text")).mapInArrow(run, schema)

@@ -93,6 +93,7 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*(batch[f.name] for f in rest), pa.array(bits)], [*(f.name for f in rest), "_fingerprint"]
             )
+        arrays.release_memory()
 
     return docs.mapInArrow(run, schema)
 

@@ -20,7 +20,7 @@ def test_stages_drop_junk_copies_and_repeats(spark, scratch):
     rows[9] = (9, passage + " " + rows[9][1], "en")
     rows += [(300, rows[3][1], "en"), (301, None, None), (302, "12 34 " * 30, "en"), (303, "too short", "en"), (None, rows[4][1], "en")]
     docs = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t, lang in rows], COLUMNS)
-    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(i, int(i < 300), 0) for i in (*range(100), 302, 303)], "doc_id long, quality int, toxic int")
     docs.write.parquet(os.path.join(scratch, "documents.parquet"))
     labels.write.parquet(os.path.join(scratch, "labels.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:

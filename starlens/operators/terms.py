@@ -117,3 +117,21 @@ def frequent_terms(freqs: DataFrame, support: float = 0.01, group: str = "rating
         .filter(F.col("count") >= F.lit(support) * F.col("_total"))
         .select(group, "token", F.col("count").alias("count_approx"))
     )
+
+
+def distinctive_words(freqs: DataFrame) -> DataFrame:
+    """Words that set low-rated reviews apart from high-rated ones.
+
+    Input is :func:`term_frequencies` output.  Returns ``token, low_count,
+    high_count, log_ratio, z_score``: the logarithm of the ratio of the word's
+    smoothed shares in both groups, and that in units of its standard error.
+    Positive values mark words of low-rated reviews.
+    """
+    shared_dir(freqs.sparkSession)
+    count = lambda group: F.coalesce(F.sum(F.when(F.col("rating_group") == group, F.col("count"))), F.lit(0))
+    words = freqs.groupBy("token").agg(count("low").alias("low_count"), count("high").alias("high_count")).checkpoint()
+    low, high, distinct = words.agg(F.sum("low_count"), F.sum("high_count"), F.count(F.lit(1))).first()
+    share = lambda n, total: F.log((F.col(n) + 1) / F.lit(float((total or 0) + distinct)))
+    words = words.withColumn("log_ratio", share("low_count", low) - share("high_count", high))
+    error = F.sqrt(1 / (F.col("low_count") + 1) + 1 / (F.col("high_count") + 1))
+    return words.withColumn("z_score", F.col("log_ratio") / error)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators import visits
 from starlens.operators import activity as act
 from starlens.operators import current as cur
 from starlens.operators import quality, ratings, sampling, terms, text
@@ -399,6 +400,21 @@ def review_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.report(spark, base)
 
 
+def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that set low-rated reviews apart from high-rated ones."""
+    return terms.distinctive_words(term_frequencies_full(spark, tables_dir))
+
+
+def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors of each starting year who still write in later years."""
+    return visits.reviewer_retention(_current(spark, tables_dir))
+
+
+def reviewer_business_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors who come back to a business in another year."""
+    return visits.repeat_visits(_current(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streams
 def _review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A stream reads folders or patterns; this pattern fits the table as one file and as a folder of files.

@@ -10,6 +10,8 @@ fields, so bad input stays visible instead of failing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,13 +39,8 @@ LISTING_FIELDS = T.StructType(
         T.StructField("stars", T.DoubleType()),
     ]
 )
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(LISTING_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowNonNumericNumbers": "false",
-}
+# What Spark calls the types of JSON strings and numbers; VOID is a JSON null.
+_TEXT, _NUMBER = r"STRING|VOID", r"BIGINT|DOUBLE|DECIMAL.*|VOID"
 
 
 def read_businesses(spark: SparkSession, path: str) -> DataFrame:
@@ -51,9 +48,32 @@ def read_businesses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BUSINESS_SCHEMA).parquet(path)
 
 
-def _well_formed(parsed: Column, raw: Column) -> Column:
-    first = F.substring(F.regexp_replace(raw, r"^[ \t\n\r]+", ""), 1, 1)
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull() & (first == F.lit("{"))
+def _parsed(raw: Column) -> Column:
+    """The line as the only item of a JSON array, so that nothing may follow its object."""
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+
+
+def _well_formed(parsed: Column) -> Column:
+    """True for exactly one JSON object whose listing fields have their declared types, or are null or missing."""
+
+    def kind(path: str, allowed: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+        return F.coalesce(found.rlike(f"^({allowed})\\z"), F.lit(path != "$[0]"))
+
+    fields = [kind(f"$[0].{f.name}", _NUMBER if f.name == "stars" else _TEXT) for f in LISTING_FIELDS.fields]
+    one = kind("$[0]", r"(?s)OBJECT.*") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(reduce(Column.__and__, fields, one), F.lit(False))
+
+
+def _fields(parsed: Column, ok: Column) -> list[Column]:
+    return [
+        F.when(ok, F.try_variant_get(parsed, f"$[0].{f.name}", f.dataType.simpleString())).alias(f.name)
+        for f in LISTING_FIELDS.fields
+    ]
+
+
+def _is_blank(raw: Column) -> Column:
+    return F.trim(F.regexp_replace(raw, r"[ \t\n\x0B\f\r]+", " ")) == ""
 
 
 def parse_listing_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
@@ -64,18 +84,10 @@ def parse_listing_lines(lines: DataFrame, line_col: str = "line", line_no_col: s
     their line number and get null fields.  Repeated business ids stay
     separate rows.  A map-only step: it never shuffles.
     """
-    raw = F.col(line_col)
-    parsed = F.from_json(raw, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    ok = _well_formed(F.col("_p"), F.col("_raw"))
-    return (
-        lines.filter(F.trim(F.regexp_replace(raw, r"[ \t\n\x0B\f\r]+", " ")) != "")
-        .select(F.col(line_no_col).alias("line_no"), raw.alias("_raw"), parsed.alias("_p"))
-        .select(
-            "line_no",
-            *[F.when(ok, F.col("_p")[f.name]).alias(f.name) for f in LISTING_FIELDS.fields],
-            (~ok).alias("malformed"),
-        )
-    )
+    lines = lines.filter(~_is_blank(F.col(line_col)))
+    lines = lines.select(F.col(line_no_col).alias("line_no"), _parsed(F.col(line_col)).alias("_p"))
+    ok = _well_formed(F.col("_p"))
+    return lines.select("line_no", *_fields(F.col("_p"), ok), (~ok).alias("malformed"))
 
 
 def malformed_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
@@ -87,24 +99,17 @@ def malformed_lines(lines: DataFrame, line_col: str = "line", line_no_col: str =
     skipped here as they are by the parser.
     """
     raw = F.col(line_col)
-    ok = _well_formed(F.from_json(raw, _PARSE_SCHEMA, _PARSE_OPTIONS), raw)
-    return lines.filter((F.trim(F.regexp_replace(raw, r"[ \t\n\x0B\f\r]+", " ")) != "") & ~ok).select(
-        F.col(line_no_col).alias("line_no"), raw.alias("line")
-    )
+    bad = ~_is_blank(raw) & ~_well_formed(_parsed(raw))
+    return lines.filter(bad).select(F.col(line_no_col).alias("line_no"), raw.alias("line"))
 
 
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines listing files with the declared four-field schema.
+    """Read JSON Lines listing files: the four listing fields and ``malformed`` for every line that isn't blank.
 
-    The reader stays permissive: a malformed line becomes a row with null
-    fields and ``malformed`` true.
+    Lines are judged as by :func:`parse_listing_lines`; a malformed one has null fields.
     """
-    df = spark.read.schema(_PARSE_SCHEMA).options(**_PARSE_OPTIONS).json(path)
-    ok = F.col(_CORRUPT).isNull()
-    return df.select(
-        *[F.when(ok, F.col(f.name)).alias(f.name) for f in LISTING_FIELDS.fields],
-        (~ok).alias("malformed"),
-    )
+    lines = spark.read.text(path).withColumn("line_no", F.lit(None).cast("long"))
+    return parse_listing_lines(lines, "value").drop("line_no")
 
 
 def current_listing(parsed: DataFrame) -> DataFrame:

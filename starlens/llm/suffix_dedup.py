@@ -36,8 +36,9 @@ from starlens.llm import arrays, blocks
 
 MARK = 32
 CHUNK_BYTES = 1 << 18
-RUN_SLICE_MB = 16
-SUFFIX_SLICE_MB = 16
+BLOCK_MB = 5
+RUN_SLICE_MB = 8
+SUFFIX_SLICE_MB = 8
 SAMPLED_ROWS = 2000
 LAST_ID = np.iinfo(np.int64).max
 REPEATED, SHARED = 1, 2
@@ -339,6 +340,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
             reply = np.frombuffer(replies[shift + s], np.uint8)
             earlier[edges[s] : edges[s + 1]] = np.unpackbits(reply, count=edges[s + 1] - edges[s])
         at = at[firsts.spread(earlier) | firsts.repeats]
+        del firsts, first, second, text
         change = np.zeros(len(runs.data) + 1, np.int32)
         np.add.at(change, runs.start[repeated], 1)
         np.add.at(change, (runs.start + runs.size - 1)[repeated] + width, -1)
@@ -349,7 +351,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
         begins[1:] &= ~gone[:-1]
         edge = runs.offsets[:-1][runs.offsets[:-1] < len(gone)]
         begins[edge] = gone[edge]
-        before, spans = (np.append(0, np.cumsum(x))[runs.offsets] for x in (gone, begins))
+        spans = np.searchsorted(np.flatnonzero(begins), runs.offsets)
+        before = np.append(0, np.cumsum(gone, dtype=np.int32))[runs.offsets]
         buffers = [None, pa.py_buffer(runs.offsets - before), pa.py_buffer(np.ascontiguousarray(runs.data[~gone]))]
         return pa.table(
             {
@@ -361,7 +364,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
             }
         )
 
-    dealt = blocks.dealt(docs, total)
+    dealt = blocks.dealt(docs, total, BLOCK_MB)
     judged = blocks.answer(blocks.ask(dealt, ask), _judged)
     sorted_ = blocks.answer(blocks.ask_again(dealt, judged, sort), _earlier)
     replies = judged.unionByName(sorted_.withColumn("slice", F.col("slice") + shift))

@@ -15,7 +15,8 @@ most suffixes are unique.  So two steps come first:
 * Runs with the same content as an earlier run are repeats as a whole.
 
 What is left are runs that share a mark with other content, as at the edges of a
-copied passage.  Their suffixes are sorted: a suffix is read as two tokens (the
+copied passage, and runs whose own strings may equal each other, as in periodic
+text.  Their suffixes are sorted: a suffix is read as two tokens (the
 hashes of its halves), splitters sampled from the corpus cut the order of all
 suffixes into ranges, and each range is sorted by multikey quicksort, that is by
 the first token and then, among equals, by the next.  A group of equal suffixes
@@ -80,19 +81,23 @@ class _Runs:
     """The runs of a block's texts: the mark, the content and the place of each.
 
     ``text`` and ``start`` say where a run begins, ``size`` how many strings
-    it has.  Texts are hashed some at a time; :meth:`suffixes` hashes them again.
+    it has, and ``recurs`` whether some of them may be equal.  Texts are hashed some at a time; :meth:`suffixes` hashes them again.
     """
 
     def __init__(self, docs: pa.Table, width: int):
         self.width = width
         self.data, self.offsets = arrays.text_bytes(docs["text"])
         self.ids = docs["doc_id"].fill_null(LAST_ID).to_numpy()
-        columns = [(np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2]
+        columns = [self._none()]
         for a, b in self._chunks():
             columns.append(self._of(int(self.offsets[a]), self.offsets[a : b + 1]))
-        self.mark, self.content, self.start, self.size = (np.concatenate(c) for c in zip(*columns))
+        self.mark, self.content, self.start, self.size, self.recurs = (np.concatenate(c) for c in zip(*columns))
         self.text = np.searchsorted(self.offsets, self.start, "right") - 1
 
+    @staticmethod
+    def _none() -> tuple[np.ndarray, ...]:
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
+
     def _chunks(self) -> Iterator[tuple[int, int]]:
         a = 0
         while a < len(self.ids):
@@ -105,7 +110,7 @@ class _Runs:
         data = self.data[base : offsets[-1]]
         n = len(data) - self.width + 1
         if n <= 0:
-            return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+            return self._none()
         mark, half = _hashes(data, self.width // 2)
         least = _least(mark, self.width - MARK + 1)
         new = np.ones(n, bool)
@@ -129,10 +134,14 @@ class _Runs:
             start = np.repeat(start, parts) + place * self.width
             size = np.minimum(np.repeat(size, parts) - place * self.width, self.width)
         last = start + size - 1
+        # Of two equal strings in a run, the first has the least hash once more, further on.  So at some string
+        # that begins with the least hash, the next string still has the same one.
+        again = np.flatnonzero((mark[: n - 1] == least[:-1]) & (least[1:] == least[:-1]))
+        recurs = np.searchsorted(again, last) > np.searchsorted(again, start)
         step = self.width - self.width // 2
         content = _joined(_joined(half[start], half[start + step]), _joined(half[last], half[last + step]))
         # The least of many hashes is a small number; mixed again, marks spread over all slices.
-        return arrays.mix(least[start]), content + size.astype(np.uint64), start + base, size
+        return arrays.mix(least[start]), content + size.astype(np.uint64), start + base, size, recurs
 
     def suffixes(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the strings of ``runs`` (ascending) start, and their two tokens."""
@@ -316,7 +325,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
                 verdict[own] = blocks.unpacked(replies[s])[0][: len(own)] | (SHARED if s >= n_runs else 0)
         verdict = firsts.spread(verdict)
         repeated = firsts.repeats | (verdict & REPEATED > 0)
-        return repeated, np.flatnonzero(~repeated & (verdict & SHARED > 0))
+        return repeated, np.flatnonzero(~repeated & (runs.recurs | (verdict & SHARED > 0)))
 
     def sort(docs: pa.Table, replies: dict[int, bytes]) -> Iterator[tuple[int, bytes]]:
         runs = _Runs(docs, width)

@@ -63,6 +63,11 @@ def test_odd_texts(spark):
     assert _removed(spark, rows) == _expected(rows)
 
 
+@pytest.mark.parametrize("text", ["x" * 110, " A" * 75, "la " * 63, "abcdefg" * 24 + "end", "-" * 299])
+def test_periodic_text_repeats_itself(spark, text):
+    assert _removed(spark, [(1, text)]) == _expected([(1, text)])
+
+
 def test_rows_that_share_an_id_keep_their_strings(spark):
     text = "".join(random.Random(1).choices("abcdef", k=300))
     rows = [(5, text), (5, text), (6, text), (5, text + text)]

@@ -24,8 +24,8 @@ from starlens.llm import arrays, frames
 
 BITS = 16
 BLOCK = 64
-# The field learns from this many labelled texts at most, none larger than this.
-SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 20_000
+# The field learns from about this many labelled texts, but from so many of each language, and from so many letters of each.
+SAMPLE_TEXTS, LEAST_TEXTS, SAMPLE_LETTERS = 1000, 50, 20_000
 PASSAGE, CHAIN = 24, 240
 ROUNDS, BATCHES, STEP = 4, 8, 0.5
 UNKNOWN = "und"
@@ -172,11 +172,21 @@ def fit(texts: list[str], languages: list[str], seed: int = 1) -> Field:
 
 
 def learn(docs: DataFrame) -> Field:
-    """A field from the rows of ``docs`` that have ``text`` and ``lang``: the sample named above, picked at random."""
-    share = min(1.0, 1.2 * SAMPLE_TEXTS / max(1, docs.filter("lang is not null").count()))
-    rows = docs.select("text", "lang").sample(share, seed=1).dropna()
-    rows = rows.filter(F.octet_length("text").between(1, SAMPLE_BYTES)).limit(SAMPLE_TEXTS).collect()
-    return fit([r.text for r in rows], [r.lang for r in rows])
+    """A field from the rows of ``docs`` that have ``text`` and ``lang``.
+
+    Every row can be picked, wherever it lies.  Languages have their share of
+    about ``SAMPLE_TEXTS`` rows, and rare ones about ``LEAST_TEXTS`` or all that
+    they have.  Of a long text the beginning counts.
+    """
+    rows = docs.select("text", "lang").filter("lang is not null and text != ''")
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not counts:
+        return fit([], [])
+    total = sum(counts.values())
+    shares = {lang: max(SAMPLE_TEXTS / total, LEAST_TEXTS / n) for lang, n in counts.items()}
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+    picked = rows.filter(F.rand(1) < share).select(F.left("text", F.lit(SAMPLE_LETTERS)).alias("text"), "lang").collect()
+    return fit([r.text for r in picked], [r.lang for r in picked])
 
 
 def word_languages(field: Field, text: str) -> list[tuple[str, str]]:

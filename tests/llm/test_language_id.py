@@ -63,6 +63,15 @@ def test_words_of_a_text_that_switches(field):
     assert language_id.word_languages(field, " ") == []
 
 
+def test_a_rare_language_at_the_end_is_learned(spark):
+    rng = random.Random(8)
+    rows = [(_text(rng, lang, 8), lang) for lang, n in (("de", 30_000), ("en", 30_000), ("fr", 20)) for _ in range(n)]
+    rows += [(_text(rng, "fr", 9000), "long fr")]
+    field = language_id.learn(spark.createDataFrame(rows, "text string, lang string").coalesce(4))
+    assert field.languages == ["de", "en", "fr", "long fr"]
+    assert {lang for _, lang in language_id.word_languages(field, "eaument queles oiraux")} <= {"fr", "long fr"}
+
+
 def test_odd_texts(spark, field):
     texts = [None, "", " \n", "123 ### 45", "é", "日本", "the " * 50_000, "x"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

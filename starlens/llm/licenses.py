@@ -27,8 +27,15 @@ NGRAM, WINNOW, BAND = 3, 2, 8
 MIN_COVERAGE = 0.8
 BATCH = 500
 
-# Notices of common licenses, as their publishers word them.
+# Notices of common licenses and the titles of long license texts, as their publishers word them.
 NOTICES = {
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "AGPL-3.0 title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "AGPL notice": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation"
+    ),
+    "Apache-2.0 title": "Apache License Version 2.0, January 2004",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 notice": (
         'you may not use this file except in compliance with the License. You may obtain a copy of the License at '
@@ -42,11 +49,25 @@ NOTICES = {
     "CC-BY-NC": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA": "Licensed under CC BY-SA 4.0",
     "GPL-2.0": "licensed under the GNU General Public License, version 2",
+    "GPL-2.0 title": "GNU General Public License Version 2, June 1991",
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
+    "GPL-3.0 title": "GNU General Public License Version 3, 29 June 2007",
     "GPL notice": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation"
     ),
+    "ISC permission": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL-2.1 title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-3.0 title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "LGPL notice": (
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation"
+    ),
     "MIT": "Released under the MIT License",
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -55,6 +76,10 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+# Words that tell licenses of one family apart, without punctuation; those in a row mean the same.
+VERSIONS = [["2", "20", "v2"], ["21"], ["3", "30", "v3"]]
+TELLING = [*VERSIONS, ["lesser"], ["affero"], ["bync"], ["bysa"], ["bynd"], ["byncsa"], ["byncnd"]]
+
 _LETTER_OR_DIGIT = np.zeros(256, bool)
 _LETTER_OR_DIGIT[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -157,6 +182,12 @@ def _places(index: Index, words: np.ndarray, first: np.ndarray) -> Iterator[tupl
                 last = shift
 
 
+def _telling() -> dict[int, int]:
+    """What each word of :data:`TELLING` means, by its hash."""
+    hashes, _ = _words(pa.array([" ".join(w for row in TELLING for w in row)]))
+    return dict(zip(hashes.tolist(), (i for i, row in enumerate(TELLING) for _ in row)))
+
+
 def scan(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Every place where a document holds at least ``min_coverage`` of a template.
 
@@ -165,8 +196,10 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage:
     words found in order, and the span from the first to the last of them,
     counted in words (runs of anything but white space) from zero.  Case and
     punctuation don't count.  ``templates`` (by default :data:`NOTICES`) have
-    at least three words each.  Of places that overlap for one template the best
-    counts.  A null or empty text holds nothing; repeated rows report each on
+    at least three words each.  Of places that overlap, the one with most words
+    counts.  For :data:`NOTICES`, a place must also have the same
+    :data:`TELLING` words as the template, so that a version or a family isn't
+    taken for another; a template without one of :data:`VERSIONS` stands for all.  A null or empty text holds nothing; repeated rows report each on
     its own.
     """
     templates = NOTICES if templates is None else templates
@@ -174,6 +207,13 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage:
     schema = T.StructType([T.StructField("doc_id", kind), T.StructField("template", T.StringType())])
     schema.add("coverage", "double").add("n_matched", "long").add("first_word", "long").add("last_word", "long")
 
+    telling = _telling() if templates is NOTICES else {}
+
+    def agree(template: list[int], words: list[int]) -> bool:
+        own, other = ({telling[w] for w in side if w in telling} for side in (template, words))
+        versions = set(range(len(VERSIONS)))
+        return own == (other if own & versions else other - versions)
+
     def found(index: Index, column) -> Iterator[tuple]:
         words, first = _words(column)
         spans = defaultdict(list)
@@ -182,14 +222,16 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage:
             low = max(0, shift - BAND)
             near = words[first[text] + low : min(first[text + 1], first[text] + shift + len(own) + BAND)]
             n, a, b = align(own.tolist(), near.tolist(), shift - low)
-            if n >= min_coverage * len(own):
-                spans[text, template].append((-n, a + low, b + low))
-        for (text, template), places in spans.items():
+            # Words that the alignment left out at the end may be the ones that tell.
+            around = near[a : b + 1 + len(own) - n].tolist()
+            if n >= min_coverage * len(own) and agree(own.tolist(), around):
+                spans[text].append((-n, -n / len(own), a + low, b + low, template))
+        for text, places in spans.items():
             taken = []
-            for n, a, b in sorted(places):
+            for n, coverage, a, b, template in sorted(places):
                 if all(b < c or a > d for c, d in taken):
                     taken.append((a, b))
-                    yield text, index.names[template], -n / len(index.words[template]), -n, a, b
+                    yield text, index.names[template], -coverage, -n, a, b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(templates)

@@ -56,6 +56,19 @@ def test_notices_are_found_where_they_are(spark, rows):
         assert r.coverage == r.n_matched / len(template) >= 0.8
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    gnu = "x y licensed under the GNU {}General Public License, version {} or later"
+    texts = {
+        gnu.format("", "3"): ["GPL-3.0"], gnu.format("", "2"): ["GPL-2.0"], gnu.format("", "3.0"): ["GPL-3.0"],
+        gnu.format("Lesser ", "3"): ["LGPL-3.0"], gnu.format("Lesser ", "2.1"): ["LGPL-2.1"],
+        gnu.format("Affero ", "3"): ["AGPL-3.0"], "Licensed under CC BY-NC 4.0": ["CC-BY-NC"],
+        "Licensed under CC BY 3.0": ["CC-BY"], "Licensed under CC BY-NC-SA 4.0": [],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n": ["LGPL-3.0 title"],
+    }
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[r.template for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_alignment_is_the_longest_common_subsequence(monkeypatch):
     rng = np.random.default_rng(3)
     monkeypatch.setattr(licenses, "band", lambda size: size)

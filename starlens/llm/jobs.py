@@ -13,11 +13,13 @@ from starlens.llm import (
     language_id,
     licenses,
     lm_scoring,
+    nearest,
     packing,
     quality_rules,
     simhash,
     substring_dedup,
     suffix_dedup,
+    token_alignment,
     tokens,
 )
 
@@ -89,3 +91,17 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places where documents hold the notice of a common license."""
     return licenses.scan(_documents(spark, tables_dir))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and a digest of the matching groups."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    found = token_alignment.align(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    return nearest.search(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

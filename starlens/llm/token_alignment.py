@@ -17,7 +17,7 @@ word, and each distinct part is aligned once for each task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -36,6 +36,8 @@ REMEMBERED = 200_000
 # Id pairs whose hash, keys and counts are sent to all executors at once; a corpus with more takes more passes.
 PAIRS = 4_000_000
 SPACE_MARK = "▁"
+# How byte-level vocabularies split a text into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SUMS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -99,16 +101,14 @@ class LinkCounts:
 
 
 @lru_cache(maxsize=2)
-def _byte_tokenizer(definition: str):
-    """A tokenizer of its own that reads special tokens as plain text, and the bytes of its ids."""
-    from tokenizers import Tokenizer
+def _byte_tokenizer(definition: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
+    """What encodes a text, with special tokens in it as plain text, and the bytes of each id."""
+    from tiktoken import Encoding
 
     known = tokens.vocabulary_bytes(definition)
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    return tokenizer, known
+    own = tokens.load(definition).get_vocab(with_added_tokens=False).values()
+    encoding = Encoding("own", pat_str=WORD_PATTERN, mergeable_ranks={known[i]: i for i in own}, special_tokens={})
+    return encoding.encode_ordinary, known
 
 
 @lru_cache(maxsize=2)
@@ -134,9 +134,10 @@ class _Parts:
     """The alignments of the distinct parts of a task's texts."""
 
     def __init__(self, definition: str, model: bytes, counts: LinkCounts | None = None):
-        self.byte, self.byte_pieces = _byte_tokenizer(definition)
-        self.piece, self.piece_pieces = _piece_tokenizer(model)
-        self.sizes = [np.array([len(p) for p in known]) for known in (self.byte_pieces, self.piece_pieces)]
+        self.byte, byte_pieces = _byte_tokenizer(definition)
+        self.piece, piece_pieces = _piece_tokenizer(model)
+        self.pieces = [pa.array(known, pa.large_binary()) for known in (byte_pieces, piece_pieces)]
+        self.sizes = [np.array([len(p) for p in known]) for known in (byte_pieces, piece_pieces)]
         self.counts = counts
         self.forget()
 
@@ -144,7 +145,7 @@ class _Parts:
         self.known: dict[bytes, int] = {}
         self.sums = np.zeros((0, len(_SUMS)), np.int64)
         self.sound = np.zeros(0, bool)
-        self.links = np.zeros(0, np.int64)
+        self.links = [np.zeros(0, np.int64)]
         self.spelled = pa.array([], pa.large_binary())
         self.looked_up = np.zeros((0, 2), np.int64)
 
@@ -176,44 +177,54 @@ class _Parts:
 
     def _align(self, words: list[bytes]) -> None:
         plain = [w.decode() for w in words]
-        one = [e.ids for e in self.byte.encode_batch_fast(plain, add_special_tokens=False)]
-        # This tokenizer puts a space before each text by itself.
-        two = self.piece.encode([w[1:] for w in plain], num_threads=1)
-        sides = ((one, self.byte_pieces), (two, self.piece_pieces))
-        sound = np.array([all(b"".join([known[i] for i in ids[n]]) == w for ids, known in sides) for n, w in enumerate(words)])
-        one, two = ([own if ok else [] for own, ok in zip(ids, sound)] for ids in (one, two))
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (one, two))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (one, two))
+        data, until = arrays.text_bytes(pa.array(words, pa.large_binary()))
+        sides, sound = [], np.ones(len(words), bool)
+        # The second tokenizer puts a space before each text by itself.
+        for ids, pieces in zip((list(map(self.byte, plain)), self.piece.encode([w[1:] for w in plain], num_threads=1)), self.pieces):
+            n = np.fromiter(map(len, ids), np.int64, len(ids))
+            sides.append((n, np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum()))))
+            sound &= _same_bytes(*sides[-1], pieces, data, until)
+        (n_a, a), (n_b, b) = ((np.where(sound, n, 0), ids[np.repeat(sound, n)]) for n, ids in sides)
+        until = np.append(0, np.cumsum(np.where(sound, np.diff(until), 0)))
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        at_a, at_b = np.zeros((2, until[-1] + 1), bool)
+        at_a[ends_a] = at_b[ends_b] = True
         # One link ends wherever a token of either side does, and one group wherever both do.
-        ends = np.union1d(ends_a, ends_b)
-        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
-        until = np.append(0, np.cumsum(np.where(sound, [len(w) for w in words], 0)))
-        n_links, n_groups = (np.diff(np.searchsorted(e, until, "right")) for e in (ends, shared))
+        link, group = at_a | at_b, at_a & at_b
+        links = a[(np.cumsum(at_a) - at_a)[link]] << 32 | b[(np.cumsum(at_b) - at_b)[link]]
+        n_links, n_groups = (np.diff(np.cumsum(at)[until]) for at in (link, group))
         self.sums = np.concatenate([self.sums, np.stack([n_a, n_b, n_groups, n_links], 1)])
         self.sound = np.append(self.sound, sound)
         if self.counts is None:
-            self.links = np.append(self.links, links)
+            self.links.append(links)
             return
         count, best = self.counts(links)
         running = np.append(np.zeros((1, 2), np.int64), np.cumsum(np.stack([best, count], 1), 0), 0)
         self.looked_up = np.concatenate([self.looked_up, np.diff(running[np.append(0, np.cumsum(n_links))], axis=0)])
-        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
-        mark_a, mark_b = np.where(shared[group_a] == ends_a, 1, 0), np.where(shared[group_b] == ends_b, 2, 0)
-        order = np.argsort(np.append(2 * group_a, 2 * group_b + 1), kind="stable")
-        written = np.append(3 * a + mark_a, 3 * b + mark_b)[order]
+        before = np.cumsum(group) - group
+        order = np.argsort(np.append(2 * before[ends_a], 2 * before[ends_b] + 1), kind="stable")
+        written = np.append(3 * a + group[ends_a], 3 * b + 2 * group[ends_b])[order]
         data, offsets = arrays.text_bytes(_numbers(max(map(len, self.sizes))).take(pa.array(written)))
         offsets = offsets[np.append(0, np.cumsum(n_a + n_b))]
         spelled = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         self.spelled = pa.concat_arrays([self.spelled, spelled])
 
 
+def _same_bytes(n: np.ndarray, ids: np.ndarray, pieces: pa.Array, data: np.ndarray, until: np.ndarray) -> np.ndarray:
+    """For words that lie end to end in ``data`` up to ``until``: whether the ``n`` ids of each give back its bytes."""
+    given, offsets = arrays.text_bytes(pieces.take(pa.array(ids)))
+    sizes, wanted = np.diff(offsets[np.append(0, np.cumsum(n))]), np.diff(until)
+    same = sizes == wanted
+    wrong = given[np.repeat(same, sizes)] != data[np.repeat(same, wanted)]
+    same[np.repeat(np.flatnonzero(same), wanted[same])[wrong]] = False
+    return same
+
+
 def _count_links(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """``pairs, counts``: distinct id pairs and how often some documents link them, packed."""
 
     def summed(parts: _Parts, uses: np.ndarray) -> pa.RecordBatch:
-        pairs, at = np.unique(parts.links, return_inverse=True)
+        pairs, at = np.unique(np.concatenate(parts.links), return_inverse=True)
         counts = np.bincount(at, np.repeat(uses, parts.sums[:, 3]), len(pairs)).astype(np.int64)
         pairs, counts = pairs[counts > 0], counts[counts > 0]
         return pa.record_batch({"pairs": [blocks.packed(pairs)], "counts": [blocks.packed(counts)]})
@@ -272,8 +283,8 @@ def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """Aligns the tokens of two tokenizers in every document.
 
     Reads ``doc_id`` and ``text``.  ``definition`` is the text of a tokenizer
-    file with a byte-level vocabulary (side a), ``model`` a sentence-piece model
-    that puts a space before each text (side b).  Both encode the text with a
+    file with a byte-level vocabulary whose ids are in order of merging (side a),
+    ``model`` a sentence-piece model that puts a space before each text (side b).  Both encode the text with a
     space before it; special tokens in it are plain text.
 
     Returns ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups``:

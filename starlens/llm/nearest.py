@@ -32,8 +32,8 @@ CURVES, DIRECTIONS, BITS = 4, 4, 15
 # Vectors that the directions and the grid are fitted to, and queries that the window is fitted to.
 FITTED, TESTED = 4096, 256
 BLOCK = 4096
-# Blocks of queries that meet a block of the table in one task.
-GATHERED = 64
+# Neighbouring blocks that are compared in one task, so that few rows leave it for each query.
+GATHERED = 16
 # Queries compared at a time: bounds the matrix of scores.
 SLICE = 64
 
@@ -97,6 +97,13 @@ class Curves:
         return np.stack(out)
 
 
+def _first(query: np.ndarray, node: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` highest scores of each query, equal ones by node."""
+    order = np.lexsort((node, -score, query))
+    query = query[order]
+    return order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+
+
 def best(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` points with the greatest inner product for each query: places of query and point, and the score.
 
@@ -112,9 +119,7 @@ def best(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tu
         error = 1e-15 * points.shape[1] * lengths * np.linalg.norm(own, axis=1)
         q, p = np.nonzero(rough >= (least - 4 * error)[:, None])
         score = (own[q] * points[p]).sum(1)
-        order = np.lexsort((ids[p], -score, q))
-        q, p, score = q[order], p[order], score[order]
-        kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+        kept = _first(q, ids[p], score, k)
         found.append((a + q[kept], p[kept], score[kept]))
     return tuple(np.concatenate(column) for column in zip(*found))
 
@@ -175,9 +180,7 @@ def _window(nodes: DataFrame, blocks: DataFrame, size: int, k: int, recall: floa
             apart = own[q] != ids[p]
             pairs = np.append(kept[0], np.stack([q, ids[p]], 1)[apart], 0)
             score = np.append(kept[1], score[apart])
-            order = np.lexsort((pairs[:, 1], -score, pairs[:, 0]))
-            pairs, score = pairs[order], score[order]
-            first = np.arange(len(score)) - np.searchsorted(pairs[:, 0], pairs[:, 0]) < k
+            first = _first(pairs[:, 0], pairs[:, 1], score, k)
             kept = pairs[first], score[first]
         yield pa.record_batch({"query": kept[0][:, 0].copy(), "node": kept[0][:, 1].copy(), "score": kept[1]})
 
@@ -212,23 +215,33 @@ def _window(nodes: DataFrame, blocks: DataFrame, size: int, k: int, recall: floa
 
 
 def _found(blocks: DataFrame, width: int, size: int, k: int) -> DataFrame:
-    """``query, node, score``: the nearest vectors in each block around a query."""
-    number, near = F.col("number"), lambda by: F.explode(F.sequence(F.floor((F.col("number") - width) / by), F.floor((F.col("number") + width) / by)))
-    asking = blocks.filter(F.length("query_ids") > 0).select("curve", F.floor(number / GATHERED).alias("gathered"), near(1).alias("target"), "query_ids", "queries")
-    asked = blocks.filter(F.length("ids") > 0).select(F.col("curve").alias("curve"), near(GATHERED).alias("gathered"), number.cast("long").alias("target"), "ids", "points")
-    keys = ("curve", "gathered", "target")
+    """``query, node, score``: the nearest vectors in the blocks around each query."""
+    number = F.col("number")
+    own, around = F.floor(number / GATHERED), F.explode(
+        F.sequence(F.floor((number - width) / GATHERED), F.floor((number + width) / GATHERED))
+    )
+    asking = blocks.filter(F.length("query_ids") > 0)
+    asking = asking.select("curve", own.alias("from"), around.alias("to"), "number", "query_ids", "queries")
+    asked = blocks.filter(F.length("ids") > 0)
+    asked = asked.select(F.col("curve").alias("curve"), around.alias("from"), own.alias("to"), "number", "ids", "points")
+    keys = ("curve", "from", "to")
 
     def compare(asking: pa.Table, asked: pa.Table) -> pa.Table:
-        out = [np.zeros((2, 0), np.int64)], [np.zeros(0)]
-        for block in asked.to_pylist():
-            ids, points = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["points"]).reshape(-1, size)
-            for body, vectors in zip(asking["query_ids"], asking["queries"]):
-                queries = np.frombuffer(body.as_py(), np.int64)
-                q, p, score = best(np.frombuffer(vectors.as_py()).reshape(-1, size), points, ids, k)
-                out[0].append(np.stack([queries[q], ids[p]]))
-                out[1].append(score)
-        query, node = np.concatenate(out[0], 1)
-        return pa.table({"query": query, "node": node, "score": np.concatenate(out[1])})
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        blocks = [
+            (r["number"], np.frombuffer(r["ids"], np.int64), np.frombuffer(r["points"]).reshape(-1, size)) for r in asked.to_pylist()
+        ]
+        for row in asking.to_pylist():
+            asks, queries = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["queries"]).reshape(-1, size)
+            found = [out[0]]
+            for at, ids, points in blocks:
+                if abs(at - row["number"]) <= width:
+                    q, p, score = best(queries, points, ids, k)
+                    found.append((asks[q], ids[p], score))
+            found = [np.concatenate(column) for column in zip(*found)]
+            kept = _first(*found, k)
+            out.append([column[kept] for column in found])
+        return pa.table(dict(zip(("query", "node", "score"), map(np.concatenate, zip(*out)))))
 
     return asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "query long, node long, score double")
 

@@ -223,7 +223,7 @@ def _found(blocks: DataFrame, width: int, size: int, k: int) -> DataFrame:
     asking = blocks.filter(F.length("query_ids") > 0)
     asking = asking.select("curve", own.alias("from"), around.alias("to"), "number", "query_ids", "queries")
     asked = blocks.filter(F.length("ids") > 0)
-    asked = asked.select(F.col("curve").alias("curve"), around.alias("from"), own.alias("to"), "number", "ids", "points")
+    asked = asked.select(F.col("curve").alias("curve"), around.alias("from"), own.alias("to"), number.alias("number"), "ids", "points")
     keys = ("curve", "from", "to")
 
     def compare(asking: pa.Table, asked: pa.Table) -> pa.Table:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.session import shared_dir
 from starlens.sources.reviews import REVIEW_COLUMNS
 from starlens.sources.tables import read_snapshot, write_snapshot
 from starlens.sources.reviews import REVIEW_SCHEMA
@@ -54,10 +55,33 @@ def newest_reviews(reviews: DataFrame, columns: tuple[str, ...] = VERSION_ORDER)
     read and shuffled, since later ones can't change the answer.
     """
     last = max(VERSION_ORDER.index(c) for c in columns)
+    if "clean_text" not in columns and last > VERSION_ORDER.index("clean_text"):
+        return _newest_without_text(reviews, columns)
     newest = F.max(F.struct(*VERSION_ORDER[: last + 1])).alias("_v")
     return reviews.groupBy("review_id").agg(newest).select("review_id", *(f"_v.{c}" for c in columns))
 
 
+def _newest_without_text(reviews: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """As :func:`newest_reviews`, reading texts only where they decide.
+
+    The text matters only if versions of the same date and stars differ in
+    author or business.  Such reviews are rare; without any, the text column
+    isn't read at all.
+    """
+    shared_dir(reviews.sparkSession)
+    ids = F.struct("user_id", "business_id")
+    versions = reviews.groupBy("review_id", "date", "stars").agg(F.min(ids).alias("_low"), F.max(ids).alias("_high"))
+    newest = versions.groupBy("review_id").agg(F.max(F.struct("date", "stars", "_low", "_high")).alias("_v"))
+    newest = newest.select("review_id", "_v.*").checkpoint()
+    same = F.col("_low").eqNullSafe(F.col("_high"))
+    settled = newest.filter(same).select("review_id", "date", "stars", "_low.*").select("review_id", *columns)
+    open_ = newest.filter(~same).select("review_id")
+    if open_.isEmpty():
+        return settled
+    whole = newest_reviews(reviews.join(open_, "review_id", "left_semi"))
+    return settled.unionByName(whole.select("review_id", *columns))
+
+
 def current_stars_distribution(reviews: DataFrame) -> DataFrame:
     """Current reviews per stars value: ``stars, count``."""
     cur = newest_reviews(reviews, ("stars",))

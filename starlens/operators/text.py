@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import HIGH_STARS, LOW_STARS, normalize_text, rating_group
+from starlens.functions.columns import HIGH_STARS, LOW_STARS, normalize_text, rating_group, valid_stars
 
 POLAR_STARS = LOW_STARS + HIGH_STARS
 
@@ -88,3 +91,27 @@ def text_quality_profile(reviews: DataFrame, text: str = "clean_text", long_char
         F.count_if(n > long_chars).alias(f"n_over_{long_chars}"),
         F.max(n).alias("max_chars"),
     )
+
+
+def plain_words(text: Column | str) -> Column:
+    """The text in lower case, with only its words, joined by single spaces.
+
+    A word begins with a letter or number and goes on with letters, numbers and
+    combining marks; so "Don't!" becomes "don t".  Doing it twice changes nothing.
+    """
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}][\p{L}\p{N}\p{M}]*)"), 1)
+    return F.array_join(words, " ")
+
+
+def judged_reviews(current: DataFrame) -> DataFrame:
+    """Current reviews with ``clean_text`` reduced to plain words, and the ``reason`` to leave a review out of analyses.
+
+    The reason is null for a review with valid stars, no null column and at
+    least one word; otherwise it names the first of these that fails.
+    """
+    known = reduce(and_, (F.col(c).isNotNull() for c in ("review_id", "user_id", "business_id", "clean_text", "date")))
+    words = plain_words("clean_text")
+    reason = (
+        F.when(~valid_stars("stars"), "invalid stars").when(~known, "null column").when(words == "", "no words")
+    )
+    return current.select("review_id", "user_id", "business_id", "stars", "date", words.alias("clean_text"), reason.alias("reason"))

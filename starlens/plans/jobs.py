@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starlens.operators import visits
 from starlens.operators import activity as act
 from starlens.operators import current as cur
-from starlens.operators import quality, ratings, sampling, terms, text
+from starlens.operators import quality, ratings, sampling, terms, text, timeline
 from starlens.operators import lexicon as lex
 from starlens.plans import charts, pipeline, report
 from starlens.plans import tables as tb
@@ -273,6 +273,11 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.newest_reviews(tb.reviews(spark, tables_dir))
 
 
+def _current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews without their texts."""
+    return cur.newest_reviews(tb.reviews(spark, tables_dir), ("date", "stars", "user_id", "business_id"))
+
+
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lst.current_listing(lst.parse_listing_lines(tb.business_lines(spark, tables_dir)))
 
@@ -293,11 +298,11 @@ def edited_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.business_scorecard(_current(spark, tables_dir))
+    return act.business_scorecard(_current_ratings(spark, tables_dir))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.user_activity(_current(spark, tables_dir))
+    return act.user_activity(_current_ratings(spark, tables_dir))
 
 
 def yearly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,19 +314,19 @@ def monthly_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_rolling_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.business_rolling_rating(_current(spark, tables_dir))
+    return act.business_rolling_rating(_current_ratings(spark, tables_dir))
 
 
 def category_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.category_review_stats(_current(spark, tables_dir), tb.businesses(spark, tables_dir))
+    return act.category_review_stats(_current_ratings(spark, tables_dir), tb.businesses(spark, tables_dir))
 
 
 def city_top_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.city_top_businesses(_current(spark, tables_dir), _listing(spark, tables_dir))
+    return act.city_top_businesses(_current_ratings(spark, tables_dir), _listing(spark, tables_dir))
 
 
 def listing_vs_review_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.listing_vs_review_rating(_current(spark, tables_dir), _listing(spark, tables_dir))
+    return act.listing_vs_review_rating(_current_ratings(spark, tables_dir), _listing(spark, tables_dir))
 
 
 def reviews_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,11 +351,11 @@ def duplicate_text_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviewer_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.reviewer_rating_drift(_current(spark, tables_dir))
+    return act.reviewer_rating_drift(_current_ratings(spark, tables_dir))
 
 
 def city_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.city_rating_trend(_current(spark, tables_dir), tb.businesses(spark, tables_dir))
+    return act.city_rating_trend(_current_ratings(spark, tables_dir), tb.businesses(spark, tables_dir))
 
 
 def category_lexicon_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,6 +364,35 @@ def category_lexicon_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def review_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table that analyses start from: complete reviews in plain lower-case words.
+
+    Cleaned reviews and those left out, with the reason, are written as two
+    tables side by side; the cleaned one is read back.
+    """
+    base = scratch_path(spark, "review_cleaning")
+    judged = text.judged_reviews(_current(spark, tables_dir)).withColumn("kept", F.col("reason").isNull())
+    # One pass over the reviews writes both.
+    judged.write.partitionBy("kept").parquet(base)
+    return spark.read.schema(judged.schema).parquet(base).filter("kept").select("review_id", "user_id", "business_id", "stars", "clean_text", "date")
+
+
+# ---------------------------------------------------------------- histories
+def review_prior_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ratings the business and the author of each review had before it: model input without leaks."""
+    return timeline.prior_history(_current_ratings(spark, tables_dir))
+
+
+def business_review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest seven days of each business."""
+    return timeline.review_bursts(_current_ratings(spark, tables_dir))
+
+
+def business_review_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and longest time between reviews of each business, and how long it has been quiet."""
+    return timeline.review_gaps(_current_ratings(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- charts
 def chart_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.stars_series(ratings.stars_distribution(tb.reviews(spark, tables_dir)))
@@ -407,12 +441,12 @@ def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors of each starting year who still write in later years."""
-    return visits.reviewer_retention(_current(spark, tables_dir))
+    return visits.reviewer_retention(_current_ratings(spark, tables_dir))
 
 
 def reviewer_business_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors who come back to a business in another year."""
-    return visits.repeat_visits(_current(spark, tables_dir))
+    return visits.repeat_visits(_current_ratings(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- streams
@@ -499,7 +533,7 @@ def reviewer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_bias_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starlens.operators import models
 
-    return models.fit_rating_biases(models.bias_training_ratings(_current(spark, tables_dir)))
+    return models.fit_rating_biases(models.bias_training_ratings(_current_ratings(spark, tables_dir)))
 
 
 def sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

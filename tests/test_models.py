@@ -53,3 +53,11 @@ def test_bias_fit_matches_normal_equations(spark, reg):
     want = _exact_biases(rows, reg)
     assert got.keys() == want.keys()
     assert max(abs(got[k] - want[k]) for k in want) < 1e-6
+
+
+def test_star_prediction_is_as_good_on_unseen_reviews(spark, data_root):
+    from starlens.plans import jobs
+
+    found = models.regression_report(jobs.star_rating_regression(spark, f"{data_root}/sf0.01")).collect()
+    error = {r.held_out: r.rmse for r in found}
+    assert error[True] < 1.15 * error[False] and error[True] < 1.2, error

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm import arrays, frames
@@ -26,6 +26,7 @@ BITS = 16
 BLOCK = 64
 # The field learns from about this many labelled texts, but from so many of each language, and from so many letters of each.
 SAMPLE_TEXTS, LEAST_TEXTS, SAMPLE_LETTERS = 1000, 50, 20_000
+PASSAGES = 10
 PASSAGE, CHAIN = 24, 240
 ROUNDS, BATCHES, STEP = 4, 8, 0.5
 UNKNOWN = "und"
@@ -171,12 +172,20 @@ def fit(texts: list[str], languages: list[str], seed: int = 1) -> Field:
     return field
 
 
+def _passages(text: str) -> Column:
+    """The text, or ``PASSAGES`` parts of it from its beginning to its end if it is long."""
+    size = SAMPLE_LETTERS // PASSAGES
+    step = (F.length(text) - size) / (PASSAGES - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substring(text, (i * step + 1).cast("int"), F.lit(size)))
+    return F.when(F.length(text) <= SAMPLE_LETTERS, F.col(text)).otherwise(F.array_join(parts, " "))
+
+
 def learn(docs: DataFrame) -> Field:
     """A field from the rows of ``docs`` that have ``text`` and ``lang``.
 
     Every row can be picked, wherever it lies.  Languages have their share of
     about ``SAMPLE_TEXTS`` rows, and rare ones about ``LEAST_TEXTS`` or all that
-    they have.  Of a long text the beginning counts.
+    they have.  Of a long text, passages spread over its whole length count.
     """
     rows = docs.select("text", "lang").filter("lang is not null and text != ''")
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -185,7 +194,7 @@ def learn(docs: DataFrame) -> Field:
     total = sum(counts.values())
     shares = {lang: max(SAMPLE_TEXTS / total, LEAST_TEXTS / n) for lang, n in counts.items()}
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    picked = rows.filter(F.rand(1) < share).select(F.left("text", F.lit(SAMPLE_LETTERS)).alias("text"), "lang").collect()
+    picked = rows.filter(F.rand(1) < share).select(_passages("text").alias("text"), "lang").collect()
     return fit([r.text for r in picked], [r.lang for r in picked])
 
 

@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -164,6 +165,7 @@ class _Encoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _learn(self, new: list[bytes]) -> None:
         """Plain words are encoded many at a time: each is one run of ids up to one that ends a word."""
@@ -180,7 +182,26 @@ class _Encoder:
             self.known[w] = np.array(encoded.ids, np.uint32).tobytes()
 
     def __call__(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, each text's followed by the end token, and the number of ids before each text."""
+        """All ids end to end, each text's followed by the end token, and the number of ids before each text.
+
+        A special token counts only in its own capitals, so texts with anything
+        like one are encoded whole, as they are.
+        """
+        texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+        like = np.zeros(len(texts), bool)
+        for token in self.special:
+            like |= pc.match_substring(texts, token, ignore_case=True).fill_null(False).to_numpy(zero_copy_only=False)
+        if not like.any():
+            return self._by_piece(texts)
+        rows = np.flatnonzero(like)
+        ids, first = self._by_piece(pc.if_else(pa.array(like), pa.scalar(None, texts.type), texts))
+        whole = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts.take(pa.array(rows)).to_pylist()]
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[rows] = list(map(len, whole))
+        ids = np.insert(ids, np.repeat(first[:-1], sizes), np.concatenate(whole))
+        return ids, first + np.append(0, np.cumsum(sizes))
+
+    def _by_piece(self, texts) -> tuple[np.ndarray, np.ndarray]:
         letters, begin, first = arrays.find_words(texts, lower=True)
         # A letter and a mark next to it never share a token, so "word" and "word," share their first piece.
         letter, mark = IS_LETTER[letters], IS_MARK[letters]

@@ -154,11 +154,15 @@ def learn(measured: DataFrame, labels: DataFrame | None) -> Forest:
     """A forest over some of the rows of :func:`rule_statistics`, and the threshold that suits all ``labels``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null
-    don't count.  Trees take ``TREES * TREE_ROWS`` rows at most, picked at random.
+    don't count.  Trees take ``TREES * TREE_ROWS`` rows at most, those with the
+    least hash of all, so that no part of the table is left out.
     """
     wanted = TREES * TREE_ROWS
-    some = measured.select("_result.*").sample(min(1.0, 1.2 * wanted / max(1, measured.count())), seed=1)
-    rows = some.limit(wanted).toPandas()
+    # Somewhat more than wanted pass the bound, so that few rows are sorted.
+    share = min(1.0, 1.2 * wanted / max(1, measured.count()))
+    hashed = measured.select("_result.*", F.xxhash64(*measured.columns).alias("_hash"))
+    some = hashed.filter(F.col("_hash") <= min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
+    rows = some.orderBy("_hash").limit(wanted).drop("_hash").toPandas()
     forest = grow(_features({name: rows[name].to_numpy() for name in rows}))
     if labels is None:
         return forest

@@ -89,3 +89,12 @@ def test_rows_without_a_language_go(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows}
     assert kept.count() == len(rows) + 1
     assert language_id.keep_identified(docs.limit(0)).collect() == []
+
+
+def test_long_training_texts_count_to_their_end(spark, monkeypatch):
+    texts, fit = [], language_id.fit
+    monkeypatch.setattr(language_id, "fit", lambda rows, names: texts.extend(rows) or fit(rows, names))
+    long = " ".join(f"w{i}" for i in range(20_000))
+    language_id.learn(spark.createDataFrame([(1, long, "en"), (2, "short", "en")], "doc_id long, text string, lang string"))
+    picked = max(texts, key=len)
+    assert picked.startswith("w0 ") and picked.endswith(" w19999") and len(picked) < 21_000

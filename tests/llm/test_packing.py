@@ -61,6 +61,7 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     rng = random.Random(4)
     words = ["It's", "Straße", "ÉTÉ", "été", "naïve", "don't!!", "1234", "日本語", "ΣΑΣ", "foo_bar", "...", "😀", "a"]
     texts = [None, "", "\n \t", " x y\x85z", "x" * 5000, "\x1cend\x00"]
+    texts += ["a <|endoftext|> b", "A<|EndOfText|>b", "<|ENDOFTEXT|>", "x <|startoftext|>", "<|StartOfText|><|endoftext|> É"]
     texts += [rng.choice(["", " "]).join(rng.choices([*words, " ", "\n", "　"], k=rng.randint(1, 3000))) for _ in range(60)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, start int")

@@ -77,3 +77,15 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality_rules.rule_verdicts(docs, labels).collect() == []
     assert quality_rules.keep_good(docs).collect() == []
+
+
+def test_forest_sees_every_part_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "TREES", 2)
+    seen, grow = [], quality_rules.grow
+    monkeypatch.setattr(quality_rules, "grow", lambda rows: seen.append(rows) or grow(rows))
+    # Texts get longer towards the end of the table.
+    docs = spark.range(0, 8000, 1, 16).selectExpr("id AS doc_id", "repeat('word ', int(id / 100) + 1) AS text")
+    quality_rules.learn(quality_rules.rule_statistics(docs, keep_text=False), None)
+    wanted = 2 * quality_rules.TREE_ROWS
+    # Each of the 80 lengths has the same number of texts.
+    assert len(seen[0]) == wanted and len({tuple(row) for row in seen[0].tolist()}) > 70

@@ -32,7 +32,7 @@ CURVES, DIRECTIONS, BITS = 4, 4, 15
 # Vectors that the directions and the grid are fitted to, and queries that the window is fitted to.
 FITTED, TESTED = 4096, 256
 BLOCK = 4096
-# Neighbouring blocks that are compared in one task, so that few rows leave it for each query.
+# Neighbouring full blocks that are compared in one task, so that few rows leave it for each query.
 GATHERED = 16
 # Queries compared at a time: bounds the matrix of scores.
 SLICE = 64
@@ -217,9 +217,11 @@ def _window(nodes: DataFrame, blocks: DataFrame, size: int, k: int, recall: floa
 def _found(blocks: DataFrame, width: int, size: int, k: int) -> DataFrame:
     """``query, node, score``: the nearest vectors in the blocks around each query."""
     number = F.col("number")
-    own, around = F.floor(number / GATHERED), F.explode(
-        F.sequence(F.floor((number - width) / GATHERED), F.floor((number + width) / GATHERED))
-    )
+    # Of blocks that aren't full, as from many small partitions, more are taken together.
+    filled, n = blocks.agg(F.sum(F.length("ids")) / 8, F.count(F.lit(1))).first()
+    near = int(max(1, GATHERED * BLOCK * n // max(1, filled)))
+    own = F.floor(number / near)
+    around = F.explode(F.sequence(F.floor((number - width) / near), F.floor((number + width) / near)))
     asking = blocks.filter(F.length("query_ids") > 0)
     asking = asking.select("curve", own.alias("from"), around.alias("to"), "number", "query_ids", "queries")
     asked = blocks.filter(F.length("ids") > 0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import valid_stars
+from starlens.session import shared_dir
 
 
 def _profile_struct(df: DataFrame, n_rows: str, extra: dict | None = None) -> list:
@@ -139,3 +140,32 @@ def unknown_business_reviews(reviews: DataFrame, businesses: DataFrame) -> DataF
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("review_id").alias("n_review_ids"))
     )
+
+
+def reconcile_listing(businesses: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Entries that only one of the typed listing and its raw lines has.
+
+    An entry is a combination of ``business_id, name, city, stars``, nulls being
+    equal.  ``parsed_lines`` is the output of
+    :func:`starlens.sources.listing.parse_listing_lines`; malformed lines and
+    those without an id take no part.  Returns the entry with ``source``
+    ('table' or 'lines'), ``n_rows``, how often that source repeats it, and
+    ``id_in_both``, whether the other source has the id with other values.
+    """
+    entry = ("business_id", "name", "city", "stars")
+    lines = parsed_lines.filter("not malformed and business_id is not null")
+    both = businesses.select(*entry, F.lit("table").alias("source")).unionByName(lines.select(*entry, F.lit("lines").alias("source")))
+    sides = (F.count_if(F.col("source") == s).alias(f"_{s}") for s in ("table", "lines"))
+    shared_dir(businesses.sparkSession)
+    entries = both.groupBy(*entry).agg(*sides).checkpoint()
+    ids = entries.groupBy("business_id").agg(((F.max("_table") > 0) & (F.max("_lines") > 0)).alias("id_in_both"))
+    return (
+        entries.filter("_table = 0 or _lines = 0")
+        .join(ids.filter("id_in_both"), "business_id", "left")
+        .select(
+            *entry,
+            F.when(F.col("_lines") == 0, "table").otherwise("lines").alias("source"),
+            (F.col("_table") + F.col("_lines")).alias("n_rows"),
+            F.coalesce("id_in_both", F.lit(False)).alias("id_in_both"),
+        )
+    )

@@ -135,3 +135,35 @@ def distinctive_words(freqs: DataFrame) -> DataFrame:
     words = words.withColumn("log_ratio", share("low_count", low) - share("high_count", high))
     error = F.sqrt(1 / (F.col("low_count") + 1) + 1 / (F.col("high_count") + 1))
     return words.withColumn("z_score", F.col("log_ratio") / error)
+
+
+def phrases(polar: DataFrame, lexicons: DataFrame, text: str = "clean_text_norm", group: str = "rating_group") -> DataFrame:
+    """Two-word phrases and how much more often they occur than their single words suggest.
+
+    A phrase is two neighbouring tokens that :func:`content_tokens` would both
+    keep; any other token between two words parts them.  Returns ``rating_group,
+    first_word, second_word, count, expected, t_score``: the count if words
+    followed each other at random, and the excess in units of its standard error.
+
+    Stop words are looked up among distinct phrases, not in the running text.
+    """
+    shared_dir(polar.sparkSession)
+    tokens = polar.select(group, F.split(F.col(text), " ").alias("_t")).filter(F.size("_t") > 1)
+    rest = F.size("_t") - 1
+    pairs = F.arrays_zip(F.slice("_t", F.lit(1), rest).alias("first_word"), F.slice("_t", F.lit(2), rest).alias("second_word"))
+    found = tokens.select(group, F.inline(pairs).alias("first_word", "second_word"))
+    for word in ("first_word", "second_word"):
+        found = filter_tokens(found, token=word)
+    found = found.groupBy(group, "first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
+    for word in ("first_word", "second_word"):
+        found = remove_stopwords(found, lexicons, token=word)
+    found = found.checkpoint()
+    with_totals = found
+    for keys, total in (([group, "first_word"], "_first"), ([group, "second_word"], "_second"), ([group], "_all")):
+        sums = found.groupBy(*keys).agg(F.sum("count").cast("double").alias(total))
+        with_totals = with_totals.join(F.broadcast(sums) if keys == [group] else sums, keys)
+    expected = F.col("_first") * F.col("_second") / F.col("_all")
+    return with_totals.select(
+        group, "first_word", "second_word", "count", expected.alias("expected"),
+        ((F.col("count") - expected) / F.sqrt("count")).alias("t_score"),
+    )

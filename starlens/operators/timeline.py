@@ -178,3 +178,30 @@ def review_gaps(current: DataFrame) -> DataFrame:
     return whole.join(gaps, "business_id", "left").select(
         "business_id", "n_reviews", "median_gap_days", "longest_gap_days", "last_date", quiet
     )
+
+
+def rating_shifts(current: DataFrame) -> DataFrame:
+    """When the ratings of each business changed most for good, and by how much.
+
+    Every date of a valid rating but the first splits a business's ratings into
+    those before it and all others.  The split that explains most of their
+    variance is returned: ``business_id, shift_date, n_before, n_after,
+    avg_before, avg_after, score``, the score being that part of the sum of
+    squares.  Of equally good splits (within a relative 1e-9) the earliest counts.
+    """
+    rated = _narrow(_rated(current.filter(valid_stars("stars")), "business_id"), "business_id", "date", "n", "stars")
+    whole = rated.groupBy("business_id").agg(F.sum("n").alias("_n"), F.sum("stars").alias("_stars"))
+    splits = totals_before(rated, "business_id", "date", ("n", "stars")).filter("before_n > 0").join(whole, "business_id")
+    splits = splits.select(
+        "business_id",
+        F.col("date").alias("shift_date"),
+        F.col("before_n").alias("n_before"),
+        (F.col("_n") - F.col("before_n")).alias("n_after"),
+        (F.col("before_stars") / F.col("before_n")).alias("avg_before"),
+        ((F.col("_stars") - F.col("before_stars")) / (F.col("_n") - F.col("before_n"))).alias("avg_after"),
+    )
+    weight = F.col("n_before").cast("double") * F.col("n_after") / (F.col("n_before") + F.col("n_after"))
+    splits = splits.withColumn("score", weight * F.pow(F.col("avg_after") - F.col("avg_before"), F.lit(2.0))).checkpoint()
+    best = splits.groupBy("business_id").agg((F.max("score") * (1 - 1e-9)).alias("_least"))
+    first = F.min(F.struct(*splits.columns[1:])).alias("_s")
+    return splits.join(best, "business_id").filter("score >= _least").groupBy("business_id").agg(first).select("business_id", "_s.*")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starlens.operators import visits
 from starlens.operators import activity as act
 from starlens.operators import current as cur
-from starlens.operators import quality, ratings, sampling, terms, text, timeline
+from starlens.operators import meetings, quality, ratings, sampling, terms, text, timeline
 from starlens.operators import lexicon as lex
 from starlens.plans import charts, pipeline, report
 from starlens.plans import tables as tb
@@ -393,6 +393,36 @@ def business_review_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.review_gaps(_current_ratings(spark, tables_dir))
 
 
+def business_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the ratings of each business changed most for good."""
+    return timeline.rating_shifts(_current_ratings(spark, tables_dir))
+
+
+def listing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries that only the typed listing or only its raw lines have."""
+    parsed = lst.parse_listing_lines(tb.business_lines(spark, tables_dir))
+    return quality.reconcile_listing(tb.businesses(spark, tables_dir), parsed)
+
+
+def review_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-word phrases of low- and high-rated reviews, and how far they exceed chance."""
+    return terms.phrases(_polar(spark, tables_dir), tb.lexicons(spark, tables_dir))
+
+
+def coordinated_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors who review two or more of the same businesses within a day of each other."""
+    return meetings.coordinated_reviewers(meetings.meetings(_current_ratings(spark, tables_dir)))
+
+
+def screened_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ratings without copied and coordinated reviews, which are saved with their reasons."""
+    path = scratch_path(spark, "suspect_reviews")
+    ratings_only = _current_ratings(spark, tables_dir)
+    met = meetings.meetings(ratings_only)
+    meetings.suspect_reviews(_current(spark, tables_dir), met).write.parquet(path)
+    return meetings.screened_ratings(ratings_only, spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- charts
 def chart_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.stars_series(ratings.stars_distribution(tb.reviews(spark, tables_dir)))

@@ -581,5 +581,18 @@ def star_rating_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starlens.operators import models
 
-    mix, _ = models.review_topics(_current(spark, tables_dir), tb.lexicons(spark, tables_dir))
-    return mix
+    return models.review_topics(_current(spark, tables_dir), tb.lexicons(spark, tables_dir)).drop("words")
+
+
+def review_topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that make the topics of reviews readable."""
+    from starlens.operators import models
+
+    return models.topic_words(models.review_topics(_current(spark, tables_dir), tb.lexicons(spark, tables_dir)))
+
+
+def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten businesses for each author that they have not reviewed and would probably rate highly."""
+    from starlens.operators import recommend
+
+    return recommend.recommend(_current_ratings(spark, tables_dir))

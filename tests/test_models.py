@@ -61,3 +61,18 @@ def test_star_prediction_is_as_good_on_unseen_reviews(spark, data_root):
     found = models.regression_report(jobs.star_rating_regression(spark, f"{data_root}/sf0.01")).collect()
     error = {r.held_out: r.rmse for r in found}
     assert error[True] < 1.15 * error[False] and error[True] < 1.2, error
+
+
+def test_topics_are_told_apart_by_their_own_words(spark):
+    rng = np.random.default_rng(1)
+    # Made-up texts about two subjects, all of which use the same filler words.
+    subjects = (["crust", "oven", "cheese", "dough"], ["needle", "dentist", "crown", "drill"])
+    filler = ["place", "again", "really"]
+    rows = [(f"r{i}", " ".join(rng.choice(subjects[i % 2] + filler, 30))) for i in range(400)] + [("e", ""), ("n", None)]
+    lexicons = spark.createDataFrame([("stop", "again")], "lexicon string, word string")
+    topics = models.review_topics(spark.createDataFrame(rows, "review_id string, clean_text string"), lexicons, k=2, max_iter=40)
+    topics = topics.checkpoint()
+    of = {r.review_id: r.topic for r in topics.collect()}
+    assert len(of) == 400 and all(of[f"r{i}"] == of[f"r{i % 2}"] for i in range(400)) and of["r0"] != of["r1"]
+    words = {(r.topic, r.word) for r in models.topic_words(topics, k=2, n=4).collect()}
+    assert words == {(of[f"r{i}"], w) for i in (0, 1) for w in subjects[i]}

@@ -33,7 +33,7 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")), F.lit(0.0), lambda s, x: s + x)
 
 
-def fit_tastes(current: DataFrame, rank: int = 8, reg: float = 0.15, smoothing: float = 5.0) -> tuple[DataFrame, DataFrame]:
+def fit_tastes(current: DataFrame, rank: int = 8, reg: float = 0.7, smoothing: float = 5.0) -> tuple[DataFrame, DataFrame]:
     """Learns what authors like from current reviews with valid stars.
 
     Returns ``(authors, businesses)``: ``user_id, taste`` for every author and

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import valid_stars
 from starlens.operators.activity import duplicate_text_members
+from starlens.operators.joins import broadcast_if_bounded
 from starlens.session import shared_dir
 
 _DAY = 86_400_000_000
@@ -60,6 +61,7 @@ def meetings(current: DataFrame) -> DataFrame:
         "business_id", F.col("user_id").alias("user"), F.col("review_id").alias("review"), F.unix_micros("date").alias("time"), "stars"
     )
     roaming = reviews.groupBy("user").agg(F.min("business_id").alias("_a"), F.max("business_id").alias("_b")).filter("_a < _b")
+    roaming = broadcast_if_bounded(roaming.select("user").checkpoint())
     reviews = reviews.join(roaming, "user", "left_semi").checkpoint()
     busiest = reviews.groupBy("business_id").count().orderBy(F.desc("count"), "business_id").first()
     at_busiest = F.col("business_id") == F.lit(busiest.business_id if busiest else None)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import valid_stars
+from starlens.operators.joins import broadcast_if_bounded
 from starlens.session import shared_dir
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -191,7 +192,8 @@ def rating_shifts(current: DataFrame) -> DataFrame:
     """
     rated = _narrow(_rated(current.filter(valid_stars("stars")), "business_id"), "business_id", "date", "n", "stars")
     whole = rated.groupBy("business_id").agg(F.sum("n").alias("_n"), F.sum("stars").alias("_stars"))
-    splits = totals_before(rated, "business_id", "date", ("n", "stars")).filter("before_n > 0").join(whole, "business_id")
+    splits = totals_before(rated, "business_id", "date", ("n", "stars")).filter("before_n > 0")
+    splits = splits.join(broadcast_if_bounded(whole), "business_id")
     splits = splits.select(
         "business_id",
         F.col("date").alias("shift_date"),
@@ -204,4 +206,5 @@ def rating_shifts(current: DataFrame) -> DataFrame:
     splits = splits.withColumn("score", weight * F.pow(F.col("avg_after") - F.col("avg_before"), F.lit(2.0))).checkpoint()
     best = splits.groupBy("business_id").agg((F.max("score") * (1 - 1e-9)).alias("_least"))
     first = F.min(F.struct(*splits.columns[1:])).alias("_s")
-    return splits.join(best, "business_id").filter("score >= _least").groupBy("business_id").agg(first).select("business_id", "_s.*")
+    found = splits.join(broadcast_if_bounded(best), "business_id").filter("score >= _least")
+    return found.groupBy("business_id").agg(first).select("business_id", "_s.*")

@@ -73,6 +73,22 @@ def test_gaps_across_runs_and_both_kinds_of_median(reviews, rows):
     assert parities == {0, 1}
 
 
+def test_shifts_equal_trying_every_split(reviews, rows):
+    found = {r.business_id: r for r in timeline.rating_shifts(reviews).collect()}
+    for business in {r[2] for r in rows}:
+        own = sorted((r[5], r[3]) for r in rows if r[2] == business and r[3] in (1, 2, 3, 4, 5))
+        scores = []
+        for at in sorted({r[0] for r in own})[1:]:
+            (n, low), (m, high) = (_mean([s for t, s in own if (t < at) == side]) for side in (True, False))
+            scores.append((n * m / (n + m) * (high - low) ** 2, at, n, m, low, high))
+        if not scores:
+            assert business not in found
+            continue
+        score, _, n, m, low, high = next(s for s in scores if s[0] >= max(scores)[0] * (1 - 1e-9))
+        r = found[business]
+        assert (r.n_before, r.n_after, r.avg_before, r.avg_after, r.score) == pytest.approx((n, m, low, high, score))
+
+
 def test_a_large_business_spans_many_runs(reviews, spark):
     runs = timeline.in_runs(reviews, "business_id", "date").filter("business_id = 'hot'").select("_run").distinct().count()
     assert runs > 5 or spark.conf.get("spark.sql.shuffle.partitions") == "1"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starlens.operators import visits
 from starlens.operators import activity as act
 from starlens.operators import current as cur
-from starlens.operators import meetings, quality, ratings, sampling, terms, text, timeline, typical
+from starlens.operators import languages, meetings, quality, ratings, sampling, terms, text, timeline, typical
 from starlens.operators import lexicon as lex
 from starlens.plans import charts, pipeline, report
 from starlens.plans import tables as tb
@@ -414,6 +414,11 @@ def typical_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typical.typical_reviews(_current(spark, tables_dir), tb.lexicons(spark, tables_dir))
 
 
+def review_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of guest reviews per language for each business."""
+    return languages.language_mix(tb.guest_reviews(spark, tables_dir), tb.language_samples(spark, tables_dir))
+
+
 def coordinated_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors who review two or more of the same businesses within a day of each other."""
     return meetings.coordinated_reviewers(meetings.meetings(_current_ratings(spark, tables_dir)))

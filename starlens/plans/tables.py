@@ -1,7 +1,8 @@
 """Locating the input tables of a job.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``:
-``reviews``, ``businesses``, ``business_lines`` and ``lexicons``.
+``reviews``, ``businesses``, ``business_lines``, ``lexicons``, ``guest_reviews``
+and ``language_samples``.
 """
 
 from __future__ import annotations
@@ -31,3 +32,11 @@ def business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lexicons(spark, table_path(tables_dir, "lexicons"))
+
+
+def guest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "guest_reviews"))
+
+
+def language_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "language_samples"))

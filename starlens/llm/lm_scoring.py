@@ -12,9 +12,10 @@ the same last two bytes, which tells languages and word forms apart.
   compare observed with expected counts, the gradient of the likelihood, each
   on another part of the training texts, and together on all.  Executors sum their counts into
   tables of fixed size.
-* Words within a class follow their counts in all training texts.  The counts
-  come back to each block of documents for its own words, so no machine holds
-  the vocabulary.
+* Words within a class follow the word before: how often training texts have
+  the two together, eked out by the word's share of its class.  The counts
+  of words and pairs come back to each block of documents for its own, so no
+  machine holds the vocabulary, and what the model knows grows with the texts.
 
 Words are known by a 64-bit hash.
 """
@@ -45,6 +46,8 @@ PARTS = 32
 MERGED = 16
 PRIOR = 20.0
 UPDATES, STEP = 2, 0.3
+# What a word's share of its class weighs against its pairs with the word before, in occurrences.
+PAIR_PRIOR = 20.0
 END = np.uint64(7)
 WORD_SLICE_MB = 8
 CHUNK = 1 << 17
@@ -98,6 +101,14 @@ class _Tokens:
         out[self.first[1:] - 1] = 0
         return out
 
+    def pairs(self, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words that share a class: where they are, and keys of the word before with each and with its class."""
+        classes = self.classes(model.frequent)
+        at = np.flatnonzero(classes > FREQUENT)
+        before = self.words[at - 1] * np.uint64(0x9E3779B97F4A7C15)
+        before[np.isin(at, self.first[:-1])] = 0
+        return at, arrays.mix(before + self.words[at]), arrays.mix(before ^ classes[at].astype(np.uint64))
+
     def features(self) -> np.ndarray:
         """The features of what comes before each token, one row for each kind."""
         place = np.arange(len(self.words)) - np.repeat(self.first[:-1], np.diff(self.first))
@@ -227,6 +238,52 @@ def _asks(slices: int):
     return ask
 
 
+def _pair_asks(model: Model, slices: int):
+    """Each block's distinct keys of :meth:`_Tokens.pairs`, with their count in its training texts."""
+
+    def ask(docs: pa.Table) -> Iterator[tuple[int, bytes]]:
+        tokens = _Tokens(docs["text"])
+        at, *keys = tokens.pairs(model)
+        trains = np.tile(np.repeat(~docs["held_out"].to_numpy(), np.diff(tokens.first))[at], 2)
+        keys, code = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(code[trains], minlength=len(keys))
+        edges = blocks.cut(keys, slices)
+        for s in np.flatnonzero(np.diff(edges)):
+            part = slice(edges[s], edges[s + 1])
+            # Numbers below ``slices`` are those of single words.
+            yield int(slices + s), blocks.packed(keys[part], counts[part])
+
+    return ask
+
+
+def _count_pairs(bodies: list[bytes]) -> Iterator[bytes]:
+    """The count of each asked key in all training texts."""
+    parts = [blocks.unpacked(body) for body in bodies]
+    keys, counts = (np.concatenate(column) for column in zip(*parts))
+    _, code = np.unique(keys, return_inverse=True)
+    total = np.bincount(code, counts).astype(np.int64)[code]
+    for part in np.split(total, np.cumsum([len(p[0]) for p in parts])[:-1]):
+        yield blocks.packed(part)
+
+
+def _replied(keys: np.ndarray, replies: dict[int, bytes], slices: int, first: int = 0) -> np.ndarray:
+    """The count of each of ``keys``, from the replies of the slices numbered from ``first``."""
+    distinct, code = np.unique(keys, return_inverse=True)
+    own = np.flatnonzero(np.diff(blocks.cut(distinct, slices)))
+    counts = [blocks.unpacked(replies[int(first + s)])[0] for s in own]
+    return np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int64)[code]
+
+
+def word_shares(model: Model, classes: np.ndarray, seen: np.ndarray, together: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The probability of words within their classes, which they share with others.
+
+    A word occurs ``seen`` times in the training texts, ``together`` of them
+    after the word before; ``after`` words of its class follow that one.
+    """
+    share = (seen + 1) / (model.words + model.distinct + 1)[classes]
+    return (together + PAIR_PRIOR * share) / (after + PAIR_PRIOR)
+
+
 def _count(bodies: list[bytes]) -> Iterator[bytes]:
     """The count of each asked word; last, the slice's most frequent words and its sums for each ending."""
     parts = [blocks.unpacked(body) for body in bodies]
@@ -293,17 +350,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     dealt = blocks.dealt(docs, size)
     counts = blocks.answer(blocks.ask(dealt, _asks(slices)), _count, summary=True).checkpoint()
     model, total, known = _summary(counts)
+    pairs = blocks.answer(blocks.ask(dealt, _pair_asks(model, slices)), _count_pairs)
     model = _train(docs.filter("not held_out"), model)
 
     def decide(docs: pa.Table, replies: dict[int, bytes]) -> pa.Table:
         tokens = _Tokens(docs["text"])
-        words, code = np.unique(tokens.words, return_inverse=True)
-        own = np.flatnonzero(np.diff(blocks.cut(words, slices)))
-        seen = np.concatenate([blocks.unpacked(replies[int(s)])[0] for s in own]).astype(np.int64)[code]
-        classes, kinds = tokens.classes(model.frequent), tokens.features()
-        single = classes <= len(model.frequent)
-        inside = np.where(single, 0, np.log10((seen + 1) / (model.words + model.distinct + 1)[classes]))
-        inside += class_scores(model, kinds, classes) / np.log(10)
+        seen = _replied(tokens.words, replies, slices)
+        classes = tokens.classes(model.frequent)
+        inside = class_scores(model, tokens.features(), classes) / np.log(10)
+        at, *keys = tokens.pairs(model)
+        together, after = np.split(_replied(np.concatenate(keys), replies, slices, slices), 2)
+        inside[at] += np.log10(word_shares(model, classes[at], seen[at], together, after))
         base = np.log10((seen + 1) / (total + known + 1))
         starts = tokens.first[:-1]
         return pa.table(
@@ -320,5 +377,5 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    replies = counts.filter(F.col("block") != blocks.SUMMARY)
+    replies = counts.filter(F.col("block") != blocks.SUMMARY).unionByName(pairs)
     return blocks.settle(dealt, replies, decide, f"doc_id {kind}, {columns}")

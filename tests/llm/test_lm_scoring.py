@@ -96,3 +96,22 @@ def test_end_of_text_is_counted_below_the_most_frequent_words(spark, monkeypatch
     docs = spark.createDataFrame([(i, f"{words} {words}") for i in range(20)], "doc_id long, text string")
     assert lm_scoring.score_texts(docs, F.lit(False)).count() == 20
     assert models[0].words[0] == 20 and models[0].words.sum() == 20 * 121
+
+
+def test_words_of_one_class_follow_the_word_before(spark):
+    # Made-up words that all end alike, each of which has one follower.
+    words = [f"{a}{b}zz" for a in "abcdefghijklmnop" for b in "abcdefghijklmno"]
+    rows = [(i, " ".join(words[(i * 7 + k) % len(words)] for k in range(40))) for i in range(400)]
+    mixed = random.Random(3)
+    rows += [(i + 1000, " ".join(mixed.sample(text.split(), 40))) for i, text in rows if i % 7 == 2]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score / r.n_tokens for r in lm_scoring.score_texts(docs, (F.col("doc_id") % 7 == 2) | (F.col("doc_id") >= 1000)).collect()}
+    assert all(found[i] > -1.0 and found[i] > found[i + 1000] + 1 for i in range(2, 400, 7))
+
+
+def test_probabilities_within_a_class_add_up():
+    ones = np.ones(lm_scoring.CLASSES, np.int64)
+    seen, together = np.array([5, 3, 1, 0]), np.array([4, 0, 1, 0])
+    model = lm_scoring.Model(np.zeros(0, np.uint64), ones * seen.sum(), ones * 3)
+    shares = lm_scoring.word_shares(model, np.full(4, 60), seen, together, np.full(4, together.sum()))
+    assert shares.sum() == pytest.approx(1)

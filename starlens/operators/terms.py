@@ -62,16 +62,35 @@ def term_frequencies(tokens: DataFrame, group: str = "rating_group") -> DataFram
     return tokens.groupBy(group, "token").agg(F.count(F.lit(1)).alias("count"))
 
 
-def term_frequencies_with_reviews(tokens: DataFrame, group: str = "rating_group") -> DataFrame:
-    """Occurrences and distinct reviews per ``group, token``.
+def occurrences(polar: DataFrame, text: str = "clean_text_norm", group: str = "rating_group") -> DataFrame:
+    """Occurrences per ``group, token``, apart for each review id that several rows share.
 
-    Returns ``rating_group, token, count, n_reviews``.  Two aggregations, both
-    partial-then-final: first per review, then per token.
+    Returns ``rating_group, token, shared_id, count, rows``: ``rows`` are those with
+    the token and a review id of their own, for which ``shared_id`` is null.  So
+    there is about one row per word, however many reviews use it.
     """
-    per_review = tokens.groupBy(group, "token", "review_id").agg(F.count(F.lit(1)).alias("_c"))
-    return per_review.groupBy(group, "token").agg(
-        F.sum("_c").alias("count"), F.count("review_id").alias("n_reviews")
+    shared_dir(polar.sparkSession)
+    keys = [group, "review_id"]
+    shared = polar.groupBy(*keys).count().filter("count > 1 and review_id is not null")
+    shared = broadcast_if_bounded(shared.select(*keys, F.col("review_id").alias("shared_id")).checkpoint())
+    words = polar.select(*keys, F.sort_array(F.split(text, " ")).alias("_words")).join(shared, keys, "left")
+    # Next to each word the one before in order: where they differ, the text has a new word.
+    before = F.concat(F.array(F.lit(None).cast("string")), "_words")
+    tokens = words.select(*keys, "shared_id", F.inline(F.arrays_zip(F.col("_words").alias("token"), before.alias("_before"))).alias("token", "_before"))
+    own = F.col("shared_id").isNull() & F.col("review_id").isNotNull() & ~F.col("token").eqNullSafe(F.col("_before"))
+    tokens = filter_tokens(tokens.filter("token is not null"))
+    return tokens.groupBy(group, "token", "shared_id").agg(F.count(F.lit(1)).alias("count"), F.count_if(own).alias("rows"))
+
+
+def term_frequencies_with_reviews(polar: DataFrame, lexicons: DataFrame, group: str = "rating_group") -> DataFrame:
+    """Occurrences and distinct reviews per ``group, token``, over the tokens of :func:`content_tokens`.
+
+    Returns ``rating_group, token, count, n_reviews``.
+    """
+    found = occurrences(polar, group=group).groupBy(group, "token").agg(
+        F.sum("count").alias("count"), (F.sum("rows") + F.count("shared_id")).alias("n_reviews")
     )
+    return remove_stopwords(found, lexicons)
 
 
 def top_words(freqs: DataFrame, group_value: str, k: int = 30, group: str = "rating_group") -> DataFrame:

@@ -50,6 +50,25 @@ def _as_pairs(met: DataFrame) -> DataFrame:
     )
 
 
+def _meetings_of(pairs: DataFrame, there: DataFrame) -> DataFrame:
+    """Meetings of ``pairs`` of authors among the reviews of one business.
+
+    Of each pair, the author with fewer reviews there looks for the other's of the
+    same and the neighbouring days, so a prolific author's reviews aren't repeated
+    for everyone they have met.
+    """
+    written = there.groupBy("user").count()
+    for side in "ab":
+        pairs = pairs.join(written.toDF(f"user_{side}", f"_n_{side}"), f"user_{side}")
+    fewer = F.col("_n_a") <= F.col("_n_b")
+    pick = lambda c, d: F.when(fewer, F.col(c)).otherwise(F.col(d))
+    pairs = pairs.select(pick("user_a", "user_b").alias("user_a"), pick("user_b", "user_a").alias("user_b"))
+    day = F.floor(F.col("time_a") / _DAY)
+    own = pairs.join(_side(there, "a"), "user_a").withColumn("day", F.explode(F.array(day - 1, day, day + 1)))
+    others = _side(there, "b").drop("business_id").withColumn("day", F.floor(F.col("time_b") / _DAY))
+    return own.join(others, ["user_b", "day"]).filter(F.abs(F.col("time_a") - F.col("time_b")) <= _DAY)
+
+
 def meetings(current: DataFrame) -> DataFrame:
     """Meetings that can belong to authors who meet at two or more businesses, and all of theirs.
 
@@ -66,10 +85,8 @@ def meetings(current: DataFrame) -> DataFrame:
     busiest = reviews.groupBy("business_id").count().orderBy(F.desc("count"), "business_id").first()
     at_busiest = F.col("business_id") == F.lit(busiest.business_id if busiest else None)
     elsewhere = _as_pairs(_meetings_by_day(reviews.filter(~at_busiest))).checkpoint()
-    there = reviews.filter(at_busiest)
-    met = elsewhere.select(*_PAIR).distinct().join(_side(there, "a"), "user_a").join(_side(there, "b").drop("business_id"), "user_b")
-    met = met.filter(F.abs(F.col("time_a") - F.col("time_b")) <= _DAY)
-    return elsewhere.unionByName(_as_pairs(met)).checkpoint()
+    met = _meetings_of(elsewhere.select(*_PAIR).distinct(), reviews.filter(at_busiest))
+    return elsewhere.unionByName(_as_pairs(met).checkpoint())
 
 
 def coordinated_reviewers(met: DataFrame) -> DataFrame:

@@ -56,3 +56,13 @@ def test_suspects_carry_their_reasons(spark, rows):
 
 def test_no_reviews_no_meetings(spark):
     assert meetings.meetings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_prolific_authors_are_not_repeated_for_all_they_met(spark):
+    # Made-up: one author has 300 reviews of a business, 50 others have one each.
+    there = [(f"x{i}", "x", "hot", 5.0, i * meetings._DAY) for i in range(300)]
+    there += [(f"u{i}", f"u{i}", "hot", 5.0, (i * 6 + 1) * meetings._DAY) for i in range(50)]
+    there = spark.createDataFrame(there, "review string, user string, business_id string, stars double, time long")
+    pairs = spark.createDataFrame([(f"u{i}", "x") for i in range(50)], "user_a string, user_b string")
+    found = meetings._meetings_of(pairs, there)
+    assert found.count() == 150 and {r.user_a for r in found.select("user_a").distinct().collect()} == {f"u{i}" for i in range(50)}

@@ -76,3 +76,20 @@ def test_topics_are_told_apart_by_their_own_words(spark):
     assert len(of) == 400 and all(of[f"r{i}"] == of[f"r{i % 2}"] for i in range(400)) and of["r0"] != of["r1"]
     words = {(r.topic, r.word) for r in models.topic_words(topics, k=2, n=4).collect()}
     assert words == {(of[f"r{i}"], w) for i in (0, 1) for w in subjects[i]}
+
+
+def test_texts_are_split_once_for_all_rounds_of_learning(spark):
+    from pyspark.ml.clustering import LDA
+    from pyspark.ml.feature import HashingTF, SQLTransformer
+
+    split = spark.sparkContext.accumulator(0)
+
+    def words(text):
+        split.add(1)
+        return text.split()
+
+    spark.udf.register("counted_words", words, "array<string>")
+    rows = spark.createDataFrame([(f"some made up text {i}",) for i in range(100)], "text string")
+    stages = [SQLTransformer(statement="SELECT *, counted_words(text) AS words FROM __THIS__"), HashingTF(inputCol="words", outputCol="features", numFeatures=64)]
+    models.fit_on_counts(stages, [LDA(k=2, maxIter=5, optimizer="online", seed=1)], rows, "features")
+    assert split.value == 100

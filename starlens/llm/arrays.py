@@ -15,8 +15,8 @@ import xxhash
 
 SPACES = b" \t\n\x0b\x0c\r"
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
+# Words that are hashed together: few enough to stay in a processor's cache.
+HASHED = 1 << 13
 
 
 def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +37,8 @@ def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """A to Z in lower case; every other byte as it is."""
-    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    capital = data - np.uint8(65) < 26
+    return data | (capital.view(np.uint8) << np.uint8(5))
 
 
 @dataclass
@@ -67,13 +68,14 @@ def find_words(column, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.
     data, offsets = text_bytes(column)
     if lower:
         data = lower_ascii(data)
-    solid = ~_IS_SPACE[data]
+    # Tab to carriage return are five neighbours.
+    solid = (data != 32) & (data - np.uint8(9) > 4)
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = solid[edges]
     at = np.flatnonzero(begins)
-    return data[solid], np.cumsum(solid)[at] - 1, np.searchsorted(at, offsets)
+    return data[solid], np.flatnonzero(begins[solid]), np.searchsorted(at, offsets)
 
 
 def split_words(column, lower: bool = False) -> Words:
@@ -87,12 +89,25 @@ def word_hashes(letters: np.ndarray, begin: np.ndarray, seed: int) -> np.ndarray
     if not len(begin):
         return np.zeros(0, np.uint64)
     values = np.random.default_rng(seed).integers(0, 1 << 64, 257, np.uint64)
+    factor = values[256] | np.uint64(1)
     sizes = np.diff(np.append(begin, len(letters)))
-    powers = np.full(int(sizes.max()), values[256] | np.uint64(1))
+    edges = np.append(begin[::HASHED], len(letters))
+    longest = int(np.diff(edges).max())
+    # Letters are weighed by their place among those of several words; each sum is then brought back to its own word.
+    ahead, back = _powers(factor, longest), _powers(np.uint64(pow(int(factor), -1, 1 << 64)), longest)
+    out = np.empty(len(begin), np.uint64)
+    for i, (start, end) in enumerate(zip(edges, edges[1:])):
+        part = slice(i * HASHED, (i + 1) * HASHED)
+        own = begin[part] - start
+        out[part] = np.add.reduceat(values[letters[start:end]] * ahead[: end - start], own) * back[own]
+    return mix(out + sizes.astype(np.uint64))
+
+
+def _powers(factor: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``factor``, from 1, modulo 2 ** 64."""
+    powers = np.full(n, factor)
     powers[0] = 1
-    weights = np.multiply.accumulate(powers)[np.arange(len(letters)) - np.repeat(begin, sizes)]
-    weights *= values[:256][letters]
-    return mix(np.add.reduceat(weights, begin) + sizes.astype(np.uint64))
+    return np.multiply.accumulate(powers)
 
 
 def digests(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -50,14 +50,15 @@ UPDATES, STEP = 2, 0.3
 PAIR_PRIOR = 20.0
 END = np.uint64(7)
 WORD_SLICE_MB = 8
-CHUNK = 1 << 17
+# Tokens that are weighed together: few enough to stay in a processor's cache.
+CHUNK = 1 << 13
 
 
 @dataclass
 class Model:
     """``frequent`` is sorted; ``words`` and ``distinct`` count the training words of each class.
 
-    ``weights`` has ``CHOICES`` rows for each feature: the groups, then the classes of each group.
+    ``weights`` has a row for each feature in each of the ``CHOICES``: the groups, then the classes of each group.
     """
 
     frequent: np.ndarray
@@ -77,7 +78,7 @@ def _endings(letters: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """The class, among those for endings, of each word."""
     ends = np.append(begin[1:], len(letters)) - 1
     last = letters[ends].astype(np.uint64) << np.uint64(8)
-    return (arrays.mix(last | letters[np.maximum(ends - 1, begin)]) % np.uint64(ENDINGS)).astype(np.uint8)
+    return (arrays.mix(last | letters[np.maximum(ends - 1, begin)]) & np.uint64(ENDINGS - 1)).astype(np.uint8)
 
 
 class _Tokens:
@@ -119,23 +120,24 @@ class _Tokens:
             before[skip][place < skip] = 0
         kinds = [before[s] * np.uint64(2 * s + 1) + np.uint64(s) for s in SKIPS]
         kinds.append(before[1] * np.uint64(0x9E3779B97F4A7C15) + before[2])
-        return np.stack([(arrays.mix(k) % np.uint64(FEATURES)).astype(np.int32) for k in kinds])
+        return np.stack([arrays.mix(k) & np.uint64(FEATURES - 1) for k in kinds]).view(np.int64)
 
 
 def _choices(features: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For both steps: the choice of each token, its rows of weights by feature, and the option taken."""
     groups = classes // WIDE
     for choice, taken in ((np.zeros_like(groups), groups), (1 + groups, classes % WIDE)):
-        yield choice, features * CHOICES + choice, taken
+        yield choice, choice * FEATURES + features, taken
 
 
 def _log_shares(model: Model, log_prior: np.ndarray, choice: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The logarithm of each option's probability, a row for each token."""
-    scores = log_prior[choice]
+    scores = log_prior.take(choice, 0)
     for kind in rows:
-        scores += model.weights[kind]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        scores += model.weights.take(kind, 0)
+    # Within these bounds no sum of powers leaves the range of its type.
+    np.clip(scores, -80, 80, out=scores)
+    return scores - np.log(np.exp(scores) @ np.ones(WIDE, np.float32))[:, None]
 
 
 def class_scores(model: Model, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -149,18 +151,22 @@ def class_scores(model: Model, features: np.ndarray, classes: np.ndarray) -> np.
 
 def _counted(tokens: _Tokens, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """How often each feature meets each option, and how often the model expects it to; a cell for each pair."""
-    features, classes = tokens.features().astype(np.int64), tokens.classes(model.frequent)
-    expected = np.zeros((FEATURES * CHOICES, WIDE), np.float32)
-    seen, log_prior = np.zeros(expected.size, np.int64), np.log(model.prior)
-    for a in range(0, len(classes), CHUNK):
-        both = list(_choices(features[:, a : a + CHUNK], classes[a : a + CHUNK]))
-        seen += np.bincount(np.concatenate([(rows * WIDE + taken).ravel() for _, rows, taken in both]), minlength=len(seen))
-        for choice, rows, _ in both:
-            if model.weights is not None:
-                shares = np.exp(_log_shares(model, log_prior, choice, rows))
-                for option in range(WIDE):
-                    expected[:, option] += np.bincount(rows.ravel(), np.tile(shares[:, option], len(rows)), len(expected))
-    return seen, expected.ravel()
+    features, classes = tokens.features(), tokens.classes(model.frequent)
+    seen, expected = np.zeros(FEATURES * CHOICES * WIDE, np.int64), np.zeros((WIDE, FEATURES * CHOICES))
+    log_prior = np.log(model.prior)
+    for choice, rows, taken in _choices(features, classes):
+        found = np.bincount((rows * WIDE + taken).ravel())
+        seen[: len(found)] += found
+        if model.weights is not None:
+            shares = np.empty((WIDE, len(choice)))
+            for a in range(0, len(choice), CHUNK):
+                part = slice(a, a + CHUNK)
+                shares[:, part] = np.exp(_log_shares(model, log_prior, choice[part], rows[:, part])).T
+            for total, share in zip(expected, shares):
+                for kind in rows:
+                    found = np.bincount(kind, share)
+                    total[: len(found)] += found
+    return seen, expected.T.ravel()
 
 
 def _sums(docs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +214,7 @@ def _sums(docs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
 
 def _train(docs: DataFrame, model: Model) -> Model:
     """The model with weights, from ``docs``, which has ``doc_id`` and ``text``."""
-    usual, kinds = np.tile(model.prior, (FEATURES, 1)), len(SKIPS) + 1
+    usual, kinds = np.repeat(model.prior, FEATURES, 0), len(SKIPS) + 1
     prior = PRIOR * usual
     seen, _ = _sums(docs, model)
     share = (seen + prior) / (seen.sum(1, keepdims=True) + PRIOR)
@@ -222,18 +228,30 @@ def _train(docs: DataFrame, model: Model) -> Model:
     return model
 
 
+def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``words`` in order and the place of each word among them; quick if most come often."""
+    coded = pa.array(words).dictionary_encode()
+    found, code = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    order = np.argsort(found)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return found[order], place[code]
+
+
 def _asks(slices: int):
     """Each block's distinct words, with their count in its training texts and their class by ending."""
 
     def ask(docs: pa.Table) -> Iterator[tuple[int, bytes]]:
         tokens = _Tokens(docs["text"])
-        words, at, code = np.unique(tokens.words, return_index=True, return_inverse=True)
+        words, code = _distinct(tokens.words)
+        endings = np.zeros(len(words), np.uint8)
+        endings[code] = tokens.endings
         trains = np.repeat(~docs["held_out"].to_numpy(), np.diff(tokens.first))
         counts = np.bincount(code[trains], minlength=len(words))
         edges = blocks.cut(words, slices)
         for s in np.flatnonzero(np.diff(edges)):
             part = slice(edges[s], edges[s + 1])
-            yield int(s), blocks.packed(words[part], counts[part], tokens.endings[at[part]])
+            yield int(s), blocks.packed(words[part], counts[part], endings[part])
 
     return ask
 
@@ -245,8 +263,12 @@ def _pair_asks(model: Model, slices: int):
         tokens = _Tokens(docs["text"])
         at, *keys = tokens.pairs(model)
         trains = np.tile(np.repeat(~docs["held_out"].to_numpy(), np.diff(tokens.first))[at], 2)
-        keys, code = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(code[trains], minlength=len(keys))
+        keys = np.concatenate(keys)
+        # Sorting twice is quicker than keeping the place of each key.
+        trained, n = np.unique(keys[trains], return_counts=True)
+        keys, _ = np.unique(keys, return_counts=True)
+        counts = np.zeros(len(keys), np.int64)
+        counts[np.searchsorted(keys, trained)] = n
         edges = blocks.cut(keys, slices)
         for s in np.flatnonzero(np.diff(edges)):
             part = slice(edges[s], edges[s + 1])
@@ -266,9 +288,11 @@ def _count_pairs(bodies: list[bytes]) -> Iterator[bytes]:
         yield blocks.packed(part)
 
 
-def _replied(keys: np.ndarray, replies: dict[int, bytes], slices: int, first: int = 0) -> np.ndarray:
-    """The count of each of ``keys``, from the replies of the slices numbered from ``first``."""
-    distinct, code = np.unique(keys, return_inverse=True)
+def _replied(distinct: np.ndarray, code: np.ndarray, replies: dict[int, bytes], slices: int, first: int = 0) -> np.ndarray:
+    """The count of each key, from the replies of the slices numbered from ``first``.
+
+    ``distinct`` holds the keys in order, ``code`` the place of each one there.
+    """
     own = np.flatnonzero(np.diff(blocks.cut(distinct, slices)))
     counts = [blocks.unpacked(replies[int(first + s)])[0] for s in own]
     return np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int64)[code]
@@ -355,11 +379,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def decide(docs: pa.Table, replies: dict[int, bytes]) -> pa.Table:
         tokens = _Tokens(docs["text"])
-        seen = _replied(tokens.words, replies, slices)
+        seen = _replied(*_distinct(tokens.words), replies, slices)
         classes = tokens.classes(model.frequent)
         inside = class_scores(model, tokens.features(), classes) / np.log(10)
         at, *keys = tokens.pairs(model)
-        together, after = np.split(_replied(np.concatenate(keys), replies, slices, slices), 2)
+        keys = np.unique(np.concatenate(keys), return_inverse=True)
+        together, after = np.split(_replied(*keys, replies, slices, slices), 2)
         inside[at] += np.log10(word_shares(model, classes[at], seen[at], together, after))
         base = np.log10((seen + 1) / (total + known + 1))
         starts = tokens.first[:-1]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.llm import lm_scoring
+from starlens.llm import arrays, lm_scoring
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -115,3 +115,15 @@ def test_probabilities_within_a_class_add_up():
     model = lm_scoring.Model(np.zeros(0, np.uint64), ones * seen.sum(), ones * 3)
     shares = lm_scoring.word_shares(model, np.full(4, 60), seen, together, np.full(4, together.sum()))
     assert shares.sum() == pytest.approx(1)
+
+
+def test_words_are_hashed_alike_however_they_are_grouped(monkeypatch):
+    words = [b"a", b"of", b"a", "é".encode() * 40, b"word", b"drow"]
+    letters = np.frombuffer(b"".join(words), np.uint8)
+    begin = np.cumsum([0, *map(len, words[:-1])])
+    values = np.random.default_rng(1).integers(0, 1 << 64, 257, np.uint64).tolist()
+    sums = [sum(values[b] * (values[256] | 1) ** i for i, b in enumerate(w)) + len(w) for w in words]
+    want = arrays.mix(np.array([s % (1 << 64) for s in sums], np.uint64))
+    for group in (1, 4, 100):
+        monkeypatch.setattr(arrays, "HASHED", group)
+        assert np.array_equal(arrays.word_hashes(letters, begin, 1), want)

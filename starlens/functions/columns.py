@@ -38,6 +38,16 @@ def normalize_text(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(_col(text), WHITESPACE_RUN, " "))
 
 
+def has_text(text: Column | str) -> Column:
+    """True for a text that isn't null or empty once normalised; it stops at the first character that counts."""
+    return F.coalesce(_col(text).rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+
+
+def text_key(text: Column | str) -> Column:
+    """MD5 of the normalised text, by which equal texts are found; null for null and empty ones."""
+    return F.when(has_text(text), F.md5(normalize_text(text)))
+
+
 def char_count(text: Column | str) -> Column:
     """Number of Unicode code points of the normalised text (null for null)."""
     return F.length(normalize_text(text))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starlens.functions.columns import (
     HIGH_STARS,
     LOW_STARS,
+    has_text,
     normalize_text,
     utc_date,
     utc_month,
@@ -205,13 +206,13 @@ def enrich_reviews(current: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def _text_keyed(current: DataFrame) -> DataFrame:
-    """``review_id, user_id, text_hash`` of current reviews with non-empty normalised text."""
-    norm = normalize_text("clean_text")
-    return (
-        current.select("review_id", "user_id", F.md5(norm).alias("text_hash"), norm.alias("_t"))
-        .filter(F.col("_t").isNotNull() & (F.col("_t") != ""))
-        .drop("_t")
-    )
+    """``review_id, user_id, text_hash`` of current reviews with non-empty normalised text.
+
+    Reviews that come with their ``text_hash`` need no text.
+    """
+    if "text_hash" in current.columns:
+        return current.filter("text_hash is not null").select("review_id", "user_id", "text_hash")
+    return current.filter(has_text("clean_text")).select("review_id", "user_id", F.md5(normalize_text("clean_text")).alias("text_hash"))
 
 
 def duplicate_text_reviews(current: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.functions.columns import text_key
 from starlens.session import shared_dir
 from starlens.sources.reviews import REVIEW_COLUMNS
 from starlens.sources.tables import read_snapshot, write_snapshot
@@ -52,8 +53,11 @@ def newest_reviews(reviews: DataFrame, columns: tuple[str, ...] = VERSION_ORDER)
 
     Re-deliveries need no extra pass here: equal rows have equal maxima.  Only
     the columns up to the last one asked for, in the order of comparison, are
-    read and shuffled, since later ones can't change the answer.
+    read and shuffled, since later ones can't change the answer.  ``text_hash``,
+    the :func:`text_key` of the text, can be asked for in place of the text.
     """
+    if "text_hash" in columns:
+        return _newest_without_text(reviews.withColumn("text_hash", text_key("clean_text")), columns)
     last = max(VERSION_ORDER.index(c) for c in columns)
     if "clean_text" not in columns and last > VERSION_ORDER.index("clean_text"):
         return _newest_without_text(reviews, columns)
@@ -62,14 +66,14 @@ def newest_reviews(reviews: DataFrame, columns: tuple[str, ...] = VERSION_ORDER)
 
 
 def _newest_without_text(reviews: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """As :func:`newest_reviews`, reading texts only where they decide.
+    """As :func:`newest_reviews`, shuffling texts only where they decide.
 
     The text matters only if versions of the same date and stars differ in
-    author or business.  Such reviews are rare; without any, the text column
-    isn't read at all.
+    author, business or the key of their text.  Such reviews are rare; without
+    any, no text is shuffled.
     """
     shared_dir(reviews.sparkSession)
-    ids = F.struct("user_id", "business_id")
+    ids = F.struct("user_id", "business_id", *(c for c in columns if c == "text_hash"))
     versions = reviews.groupBy("review_id", "date", "stars").agg(F.min(ids).alias("_low"), F.max(ids).alias("_high"))
     newest = versions.groupBy("review_id").agg(F.max(F.struct("date", "stars", "_low", "_high")).alias("_v"))
     newest = newest.select("review_id", "_v.*").checkpoint()
@@ -78,7 +82,7 @@ def _newest_without_text(reviews: DataFrame, columns: tuple[str, ...]) -> DataFr
     open_ = newest.filter(~same).select("review_id")
     if open_.isEmpty():
         return settled
-    whole = newest_reviews(reviews.join(open_, "review_id", "left_semi"))
+    whole = newest_reviews(reviews.join(open_, "review_id", "left_semi")).withColumn("text_hash", text_key("clean_text"))
     return settled.unionByName(whole.select("review_id", *columns))
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from starlens.functions.columns import is_all_digits
+from starlens.functions.columns import is_all_digits, text_key
 from starlens.operators import activity, current, quality, ratings, text
 from starlens.plans import jobs
 from starlens.sources.reviews import REVIEW_SCHEMA
@@ -104,3 +104,16 @@ def test_naming_the_top_never_shuffles_the_listing(spark, reviews):
         assert named.count() == sum({"b0": 2}.get(r.business_id, 1) for r in top)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_keys_of_texts_are_those_of_the_newest_versions(spark):
+    # Made-up versions: some differ in nothing but their text, or in white space only.
+    day = datetime(2022, 5, 1)
+    texts = ["a b", " a\tb ", "z", "", None, " \n"]
+    rows = [(f"r{i % 40}", "u", f"b{i % 2}", 3.0, texts[i * i % 6], day + timedelta(days=i % 3)) for i in range(300)]
+    reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double, clean_text string, date timestamp")
+    columns = ("user_id", "business_id", "text_hash")
+    whole = current.newest_reviews(reviews).withColumn("text_hash", text_key("clean_text")).select("review_id", *columns)
+    found = current.newest_reviews(reviews, columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+    assert found.filter("text_hash is null").count() and found.filter("text_hash is not null").count()

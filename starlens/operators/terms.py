@@ -62,35 +62,54 @@ def term_frequencies(tokens: DataFrame, group: str = "rating_group") -> DataFram
     return tokens.groupBy(group, "token").agg(F.count(F.lit(1)).alias("count"))
 
 
-def occurrences(polar: DataFrame, text: str = "clean_text_norm", group: str = "rating_group") -> DataFrame:
-    """Occurrences per ``group, token``, apart for each review id that several rows share.
-
-    Returns ``rating_group, token, shared_id, count, rows``: ``rows`` are those with
-    the token and a review id of their own, for which ``shared_id`` is null.  So
-    there is about one row per word, however many reviews use it.
-    """
+def _shared_reviews(polar: DataFrame, group: str) -> DataFrame:
+    """The ``group, review_id`` that several rows have."""
     shared_dir(polar.sparkSession)
-    keys = [group, "review_id"]
-    shared = polar.groupBy(*keys).count().filter("count > 1 and review_id is not null")
-    shared = broadcast_if_bounded(shared.select(*keys, F.col("review_id").alias("shared_id")).checkpoint())
-    words = polar.select(*keys, F.sort_array(F.split(text, " ")).alias("_words")).join(shared, keys, "left")
+    shared = polar.groupBy(group, "review_id").count().filter("count > 1 and review_id is not null")
+    return broadcast_if_bounded(shared.select(group, "review_id").checkpoint())
+
+
+def _new_words(polar: DataFrame, text: str, *keep: str) -> DataFrame:
+    """One row per token occurrence: ``keep..., token, first``, the last true once for each distinct token of a row."""
+    words = polar.select(*keep, F.sort_array(F.split(text, " ")).alias("_words"))
     # Next to each word the one before in order: where they differ, the text has a new word.
     before = F.concat(F.array(F.lit(None).cast("string")), "_words")
-    tokens = words.select(*keys, "shared_id", F.inline(F.arrays_zip(F.col("_words").alias("token"), before.alias("_before"))).alias("token", "_before"))
-    own = F.col("shared_id").isNull() & F.col("review_id").isNotNull() & ~F.col("token").eqNullSafe(F.col("_before"))
-    tokens = filter_tokens(tokens.filter("token is not null"))
-    return tokens.groupBy(group, "token", "shared_id").agg(F.count(F.lit(1)).alias("count"), F.count_if(own).alias("rows"))
+    pairs = F.arrays_zip(F.col("_words").alias("token"), before.alias("_before"))
+    tokens = words.select(*keep, F.inline(pairs).alias("token", "_before")).filter("token is not null")
+    return filter_tokens(tokens.select(*keep, "token", (~F.col("token").eqNullSafe(F.col("_before"))).alias("first")))
+
+
+def occurrences(polar: DataFrame, text: str = "clean_text_norm", group: str = "rating_group") -> DataFrame:
+    """Occurrences per ``group, token``, and how many rows with a review id have the token.
+
+    Returns ``rating_group, token, count, rows``, one row per word, however many
+    reviews use it.
+    """
+    tokens = _new_words(polar, text, group, "review_id")
+    own = F.col("first") & F.col("review_id").isNotNull()
+    return tokens.groupBy(group, "token").agg(F.count(F.lit(1)).alias("count"), F.count_if(own).alias("rows"))
+
+
+def repeats(polar: DataFrame, text: str = "clean_text_norm", group: str = "rating_group") -> DataFrame:
+    """Per ``group, token``, the rows beyond the first that repeat it under the same review id.
+
+    Returns ``rating_group, token, again``.  Only reviews that several rows share are split.
+    """
+    rows = polar.join(_shared_reviews(polar, group), [group, "review_id"], "left_semi")
+    tokens = _new_words(rows, text, group, "review_id").filter("first")
+    each = tokens.groupBy(group, "token", "review_id").agg((F.count(F.lit(1)) - 1).alias("again"))
+    return each.groupBy(group, "token").agg(F.sum("again").alias("again"))
 
 
 def term_frequencies_with_reviews(polar: DataFrame, lexicons: DataFrame, group: str = "rating_group") -> DataFrame:
     """Occurrences and distinct reviews per ``group, token``, over the tokens of :func:`content_tokens`.
 
-    Returns ``rating_group, token, count, n_reviews``.
+    Returns ``rating_group, token, count, n_reviews``.  Where ``n_reviews`` isn't
+    used, Spark leaves out the join that it takes.
     """
-    found = occurrences(polar, group=group).groupBy(group, "token").agg(
-        F.sum("count").alias("count"), (F.sum("rows") + F.count("shared_id")).alias("n_reviews")
-    )
-    return remove_stopwords(found, lexicons)
+    found = occurrences(polar, group=group).join(repeats(polar, group=group), [group, "token"], "left")
+    n_reviews = F.col("rows") - F.coalesce("again", F.lit(0))
+    return remove_stopwords(found.select(group, "token", "count", n_reviews.alias("n_reviews")), lexicons)
 
 
 def top_words(freqs: DataFrame, group_value: str, k: int = 30, group: str = "rating_group") -> DataFrame:

@@ -21,3 +21,13 @@ def test_words_are_counted_without_a_row_per_review(spark):
     found = terms.term_frequencies_with_reviews(polar, lexicons).collect()
     assert sorted(map(tuple, found)) == sorted((*k, n, len(users[k])) for k, n in counts.items())
     assert terms.occurrences(polar).count() < 10
+
+
+def test_word_counts_take_one_row_however_many_reviews_repeat(spark):
+    # Made-up reviews, each of which comes twice.
+    rows = [(f"r{i // 2}", "low", "good food food") for i in range(200)]
+    polar = spark.createDataFrame(rows, "review_id string, rating_group string, clean_text_norm string")
+    assert terms.occurrences(polar).count() == 2
+    lexicons = spark.createDataFrame([("stop", "the")], "lexicon string, word string")
+    found = terms.term_frequencies_with_reviews(polar, lexicons)
+    assert sorted(map(tuple, found.collect())) == [("low", "food", 400, 100), ("low", "good", 200, 100)]

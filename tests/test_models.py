@@ -93,3 +93,12 @@ def test_texts_are_split_once_for_all_rounds_of_learning(spark):
     stages = [SQLTransformer(statement="SELECT *, counted_words(text) AS words FROM __THIS__"), HashingTF(inputCol="words", outputCol="features", numFeatures=64)]
     models.fit_on_counts(stages, [LDA(k=2, maxIter=5, optimizer="online", seed=1)], rows, "features")
     assert split.value == 100
+
+
+def test_reviews_are_judged_by_the_counts_that_topics_were_learned_from(spark, capsys):
+    rows = [(f"r{i}", f"Some made up text {i % 7}") for i in range(50)]
+    lexicons = spark.createDataFrame([("stop", "some")], "lexicon string, word string")
+    topics = models.review_topics(spark.createDataFrame(rows, "review_id string, clean_text string"), lexicons, k=2, max_iter=2)
+    topics.explain()
+    assert "features#" in (plan := capsys.readouterr().out) and "text#" not in plan
+    assert {tuple(r.words) for r in topics.collect()} == {("made", "text")}
